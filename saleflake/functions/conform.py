@@ -1,13 +1,19 @@
-"""Column expressions that type sale-record text into staging values.
+"""Typing sale-record text into staging values.
 
 Every rule is a built-in Spark expression, so typing runs inside whole-stage
 code generation with no Python on the row path. A value that cannot be typed
 never becomes NULL silently: it marks its row as refused, with a reason.
+
+Typing is two stacked projections over columns named ``t_<field>`` (the
+text): the first computes each typed value once, the second derives the
+failure flags from the text and typed columns by reference. Keeping each
+expression small keeps plans and generated code small even with fifty
+fields.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleflake.schemas import DATE_TEXT_FORMAT, DATE_TEXT_PATTERN, SALE_FIELDS, Field
@@ -17,31 +23,36 @@ from saleflake.schemas import DATE_TEXT_FORMAT, DATE_TEXT_PATTERN, SALE_FIELDS,
 _WIDE_DECIMAL = "decimal(38,6)"
 
 
+def text_column(name: str) -> str:
+    return f"t_{name}"
+
+
 def parse_date_text(text: Column) -> Column:
     """Month/day/year text to a date; NULL for empty or NULL text."""
     return F.when(text.rlike(DATE_TEXT_PATTERN), F.try_to_date(text, DATE_TEXT_FORMAT))
 
 
-def typed_value(field: Field, text: Column) -> tuple[Column, Column]:
-    """Return (typed value, failed flag) for one field's text.
-
-    The flag is true only when text is present and breaks the field's rule;
-    NULL text is a NULL value, never a failure.
-    """
-    present = text.isNotNull()
+def typed_value(field: Field, text: Column) -> Column:
+    """The staging value of one field's text (NULL when it does not fit)."""
     if field.kind == "int":
         wide = text.try_cast(_WIDE_DECIMAL)
-        value = F.when(wide == F.floor(wide), wide.try_cast("int"))
-        return value, present & value.isNull()
+        return F.when(wide == F.floor(wide), wide.try_cast("int"))
     if field.kind == "decimal":
-        value = text.try_cast(f"decimal({field.precision},{field.scale})")
-        return value, present & value.isNull()
+        return text.try_cast(f"decimal({field.precision},{field.scale})")
+    return text
+
+
+def failed(field: Field, text: Column, value: Column) -> Column:
+    """True when text is present and breaks the field's rule."""
+    present = text.isNotNull()
+    if field.kind in ("int", "decimal"):
+        return present & value.isNull()
     if field.kind == "date":
         ok = (text == F.lit("")) | parse_date_text(text).isNotNull()
-        return text, present & ~ok
+        return present & ~ok
     if field.limit is None:
-        return text, F.lit(False)
-    return text, present & (F.length(text) > F.lit(field.limit))
+        return F.lit(False)
+    return present & (F.length(text) > F.lit(field.limit))
 
 
 def _failure_label(field: Field) -> str:
@@ -54,21 +65,21 @@ def _failure_label(field: Field) -> str:
     return f"{field.name}: longer than {field.limit} characters"
 
 
-def conform_columns(texts: dict[str, Column]) -> tuple[list[Column], Column]:
-    """Type every staging field from its text column.
+def conform(df: DataFrame, keep: list[str]) -> DataFrame:
+    """Type the ``t_<field>`` text columns of ``df``.
 
-    ``texts`` maps a field name to the column holding its text (a missing
-    name is read as NULL). Returns the typed columns, aliased to the field
-    names, and a ``reason`` column that is NULL when every field conforms and
-    otherwise lists each failing field.
+    Returns ``keep`` columns, the fifty typed staging columns and ``reason``
+    (NULL when every field conforms, else the failing fields listed).
     """
-    typed: list[Column] = []
-    failures: list[Column] = []
-    for field in SALE_FIELDS:
-        text = texts.get(field.name, F.lit(None).cast("string"))
-        value, failed = typed_value(field, text)
-        typed.append(value.cast(field.spark_type).alias(field.name))
-        failures.append(F.when(failed, F.lit(_failure_label(field))))
+    texts = [F.col(text_column(f.name)) for f in SALE_FIELDS]
+    typed = df.select(
+        *keep, *texts,
+        *[typed_value(f, F.col(text_column(f.name))).cast(f.spark_type).alias(f.name) for f in SALE_FIELDS],
+    )
+    failures = [
+        F.when(failed(f, F.col(text_column(f.name)), F.col(f.name)), F.lit(_failure_label(f)))
+        for f in SALE_FIELDS
+    ]
     listed = F.array_compact(F.array(*failures))
     reason = F.when(F.size(listed) > 0, F.array_join(listed, "; "))
-    return typed, reason
+    return typed.select(*keep, *[f.name for f in SALE_FIELDS], reason.alias("reason"))

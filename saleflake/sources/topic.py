@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from saleflake.functions.conform import conform_columns
+from saleflake.functions.conform import conform, text_column
 from saleflake.schemas import MESSAGE_SCHEMA, SALE_FIELD_NAMES, SALE_TEXT_SCHEMA
 
 # Stride between offsets in ``_seq``; the topic has at most this many partitions.
@@ -71,21 +71,26 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     parsed = F.from_json(
         "payload", _DECODE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
     )
-    decoded = messages.select(
+    texts = messages.select(
         arrival_seq(F.col("msg_offset"), F.col("msg_partition")).alias("_seq"),
         "msg_partition", "msg_offset", "msg_timestamp", "payload",
         parsed.alias("_j"),
+    ).select(
+        "_seq", "msg_partition", "msg_offset", "msg_timestamp", "payload",
+        (F.col("_j").isNull() | F.col(f"_j.{_CORRUPT}").isNotNull()).alias("_not_object"),
+        *[F.col(f"_j.{name}").alias(text_column(name)) for name in SALE_FIELD_NAMES],
     )
-    typed, field_reason = conform_columns({name: F.col(f"_j.{name}") for name in SALE_FIELD_NAMES})
-    not_object = F.col("_j").isNull() | F.col(f"_j.{_CORRUPT}").isNotNull()
+    keep = ["_seq", "msg_partition", "msg_offset", "msg_timestamp", "payload", "_not_object"]
+    typed = conform(texts, keep)
     reason = (
         F.when(F.col("payload").isNull(), F.lit("payload is NULL"))
         .when(F.trim(F.col("payload")) == F.lit(""), F.lit("payload is empty"))
-        .when(not_object, F.lit("payload is not a JSON object"))
-        .otherwise(field_reason)
+        .when(F.col("_not_object"), F.lit("payload is not a JSON object"))
+        .otherwise(F.col("reason"))
     )
-    return decoded.select(
-        "_seq", *typed, "msg_partition", "msg_offset", "msg_timestamp", "payload", reason.alias("reason")
+    return typed.select(
+        "_seq", *SALE_FIELD_NAMES, "msg_partition", "msg_offset", "msg_timestamp", "payload",
+        reason.alias("reason"),
     )
 
 

@@ -91,9 +91,7 @@ def _load_warehouse(spark: SparkSession, source_dir: str) -> LoadedWarehouse:
     existing = {spec.table: store.existing(spec.table, batch_id) for spec in DIMENSIONS}
     load = load_batch(staged.drop("batch_id"), existing, persist=True)
     try:
-        for spec in DIMENSIONS:
-            store.write(spec.table, load.new_members[spec.table], batch_id)
-        store.write("fact_sales", load.facts, batch_id)
+        store.write_load(load, batch_id)
     finally:
         load.release()
     return LoadedWarehouse(store, warehouse_view(store), store.table("staging"), store.table("rejects"))

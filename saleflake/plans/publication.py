@@ -65,6 +65,8 @@ def threshold_gate(facts: DataFrame, log: DataFrame, name: str = PUBLICATION_SCR
 def create_report_views(wh: Warehouse, database: str | None = None) -> list[str]:
     """Create or replace one catalog view per report; each re-reads the tables when queried."""
     spark = wh.spark
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     names = []
     for report_name in REPORT_NAMES:
         qualified = f"{database}.{report_name}" if database else report_name

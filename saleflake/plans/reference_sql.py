@@ -61,9 +61,9 @@ def _date(col: str) -> str:
             f"THEN CAST(try_strptime({col}, '%m/%d/%Y') AS DATE) END")
 
 
-_texts = ",\n    ".join(
-    f"json_extract_string(object_payload, '$.{n}') AS t_{n}" for n in _NAMES
-)
+# One parse per payload: extract every field's text into a list, then name them.
+_paths = ", ".join(f"'$.{n}'" for n in _NAMES)
+_texts = ",\n    ".join(f"field_texts[{i + 1}] AS t_{n}" for i, n in enumerate(_NAMES))
 _values = ",\n    ".join(f"{_typed(*f)[0]} AS {f[0]}" for f in _FIELDS)
 _bad = " OR ".join(_typed(*f)[1] for f in _FIELDS)
 
@@ -79,10 +79,12 @@ raw_messages AS (
   FROM valid_messages),
 object_messages AS (
   SELECT *, CASE WHEN is_object THEN payload ELSE '{{}}' END AS object_payload FROM raw_messages),
+message_lists AS (
+  SELECT *, json_extract_string(object_payload, [{_paths}]) AS field_texts FROM object_messages),
 message_texts AS (
   SELECT _seq, msg_partition, msg_offset, msg_timestamp, payload, is_object,
     {_texts}
-  FROM object_messages),
+  FROM message_lists),
 decoded AS (
   SELECT _seq, msg_partition, msg_offset, msg_timestamp, payload,
     is_object AND NOT ({_bad}) AS conforms,

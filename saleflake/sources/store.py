@@ -68,7 +68,7 @@ class WarehouseStore:
             # An empty folder is an empty table: reads pass the schema explicitly.
             self._mkdirs(table)
         for table, members in (seeds or {}).items():
-            if self.read(table).where(F.col("batch_id") == SEED_BATCH).limit(1).count() == 0:
+            if not self.has_partition(table, SEED_BATCH):
                 write_partition(in_table_order(members, table), self.path(table), SEED_BATCH)
         if not self.exists("execution_log"):
             self.spark.createDataFrame([], EXECUTION_LOG_SCHEMA).write.mode("overwrite").parquet(
@@ -87,6 +87,28 @@ class WarehouseStore:
         fs, hadoop_path = self._fs_path(table)
         fs.mkdirs(hadoop_path)
 
+    def has_partition(self, table: str, batch_id: int) -> bool:
+        fs, hadoop_path = self._fs_path(table)
+        jvm = self.spark.sparkContext._jvm
+        return fs.exists(jvm.org.apache.hadoop.fs.Path(hadoop_path, f"batch_id={batch_id}"))
+
+    def write_load(self, load, batch_id: int) -> None:
+        """Write a batch's new members, then its facts.
+
+        The five dimensions that depend on nothing are written as concurrent
+        Spark jobs; pets follow (their key holds the resolved customer), and
+        the fact table comes last, so a fact never points at a member that
+        is not yet written.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+
+        independent = [t for t in load.new_members if t != "dim_pets"]
+        with ThreadPoolExecutor(max_workers=len(independent)) as pool:
+            for done in [pool.submit(self.write, t, load.new_members[t], batch_id) for t in independent]:
+                done.result()
+        self.write("dim_pets", load.new_members["dim_pets"], batch_id)
+        self.write("fact_sales", load.facts, batch_id)
+
     def has_batches(self, table: str) -> bool:
         fs, hadoop_path = self._fs_path(table)
         jvm = self.spark.sparkContext._jvm

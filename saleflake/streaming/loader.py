@@ -61,11 +61,11 @@ def load_micro_batch(store: WarehouseStore, batch: DataFrame, batch_id: int, set
         existing = {spec.table: store.existing(spec.table, batch_id) for spec in DIMENSIONS}
         load = load_batch(staged_table, existing, persist=True)
         try:
-            for spec in DIMENSIONS:
-                store.write(spec.table, load.new_members[spec.table], batch_id)
             if fail_after_dimensions:
+                for spec in DIMENSIONS:
+                    store.write(spec.table, load.new_members[spec.table], batch_id)
                 raise RuntimeError("stopped between the dimension and fact writes")
-            store.write("fact_sales", load.facts, batch_id)
+            store.write_load(load, batch_id)
         finally:
             load.release()
 

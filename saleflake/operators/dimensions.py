@@ -80,7 +80,15 @@ def resolve_members(rows: DataFrame, existing: DataFrame | None, spec: Dimension
     ) if spec.attrs else keyed.groupBy(*spec.keys).agg(F.min("_seq").alias("_first_seq"))
 
     if existing is not None:
-        known = existing.where(key_complete(spec)).select(*spec.keys, F.col(spec.id_col).alias("_known_id"))
+        # Only members whose key occurs in this batch matter. The semi-join
+        # lets the planner stream the (possibly huge) dimension past the
+        # batch's distinct keys instead of shuffling all of it for the
+        # lookup; the left join then sees the matching members only.
+        known = (
+            existing.where(key_complete(spec))
+            .select(*spec.keys, F.col(spec.id_col).alias("_known_id"))
+            .join(firsts.select(*spec.keys), list(spec.keys), "left_semi")
+        )
         firsts = firsts.join(known, list(spec.keys), "left")
         member_id = F.coalesce(F.col("_known_id"), F.col("_first_seq"))
         is_new = F.col("_known_id").isNull()

@@ -363,6 +363,85 @@ LATE_SALES_BY_MONTH = _with("""SELECT date_trunc('month', f.sale_date)::DATE AS
     AS late_share
 FROM fact_sales f JOIN staged s ON s._seq = f.sale_id WHERE f.sale_date IS NOT NULL GROUP BY 1""")
 
+
+def _conflict_parts() -> str:
+    parts = []
+    for table, (id_col, keys, others) in _DIMS.items():
+        short = table[4:]
+        on = " AND ".join(f"r.{k} = m.{k}" for k, _ in keys)
+        for attr, _ in others:
+            parts.append(f"""SELECT '{table}' AS dimension, m.{id_col} AS member_id, '{attr}' AS attribute,
+    COUNT(DISTINCT r.{attr}) + MAX(CASE WHEN r.{attr} IS NULL THEN 1 ELSE 0 END) AS distinct_values,
+    CAST(n.{attr} AS VARCHAR) AS kept_value
+  FROM {short}_rows r JOIN {short}_map m ON {on} JOIN {short}_new n ON n.{id_col} = m.{id_col}
+  WHERE m.is_new GROUP BY m.{id_col}, n.{attr}
+  HAVING COUNT(DISTINCT r.{attr}) + MAX(CASE WHEN r.{attr} IS NULL THEN 1 ELSE 0 END) >= 2""")
+    return "\nUNION ALL\n".join(parts)
+
+
+KEY_ATTRIBUTE_CONFLICTS = _with(_conflict_parts())
+
+
+def _audit_parts() -> str:
+    parts = []
+    for table, (id_col, keys, _) in list(_DIMS.items()) + [("fact_sales", ("sale_id", [], []))]:
+        parts.append(f"""SELECT '{table}' AS table_name, 'primary_key' AS constraint_name,
+    CAST(COUNT(*) - COUNT(DISTINCT {id_col}) AS BIGINT) AS violations FROM {table}""")
+        if keys:
+            names = ", ".join(k for k, _ in keys)
+            complete = " AND ".join(f"{k} IS NOT NULL" for k, _ in keys)
+            parts.append(f"""SELECT '{table}', 'natural_key', CAST(coalesce(SUM(n - 1), 0) AS BIGINT)
+  FROM (SELECT COUNT(*) AS n FROM {table} WHERE {complete} GROUP BY {names})""")
+    refs = [("dim_pets", "customer_id", "dim_customers", "customer_fk")] + [
+        ("fact_sales", col, table, name) for col, table, name in (
+            ("customer_id", "dim_customers", "customer_fk"), ("seller_id", "dim_sellers", "seller_fk"),
+            ("product_id", "dim_products", "product_fk"), ("store_id", "dim_stores", "store_fk"),
+            ("supplier_id", "dim_suppliers", "supplier_fk"))]
+    for child, col, parent, name in refs:
+        parts.append(f"""SELECT '{child}', '{name}', CAST(COUNT(*) AS BIGINT) FROM {child} c
+  WHERE c.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{col} = c.{col})""")
+    return "\nUNION ALL\n".join(parts)
+
+
+INTEGRITY_AUDIT = _with(_audit_parts())
+
+STAGING_PROFILE_SUMMARY = f"""WITH {DECODED_CTES}
+SELECT 'row_count' AS metric, CAST(COUNT(*) AS BIGINT) AS value FROM staged
+UNION ALL SELECT 'distinct_ids', COUNT(DISTINCT id) FROM staged
+UNION ALL SELECT 'distinct_customer_ids', COUNT(DISTINCT sale_customer_id) FROM staged
+UNION ALL SELECT 'distinct_seller_ids', COUNT(DISTINCT sale_seller_id) FROM staged
+UNION ALL SELECT 'distinct_product_ids', COUNT(DISTINCT sale_product_id) FROM staged
+UNION ALL SELECT 'full_duplicate_groups', COUNT(*) FROM (
+  SELECT {', '.join(n for n in _NAMES if n != 'id')} FROM staged GROUP BY ALL HAVING COUNT(*) > 1)
+UNION ALL SELECT 'customer_key_duplicate_groups', COUNT(*) FROM (
+  SELECT customer_first_name, customer_last_name, customer_email, customer_age, customer_country,
+         customer_postal_code FROM staged GROUP BY ALL HAVING COUNT(*) > 1)"""
+
+# Every grouped revenue report adds up to the fact table's revenue; each
+# total is taken from its own grouping, as the reports group.
+REVENUE_RECONCILIATION = _with(""", totals AS (
+  SELECT 'fact_sales' AS source, SUM(total_price) AS total_revenue FROM fact_sales
+  UNION ALL SELECT 'product_category_revenue', SUM(r) FROM (
+    SELECT SUM(f.total_price) AS r FROM fact_sales f JOIN dim_products p ON p.product_id = f.product_id
+    GROUP BY p.category)
+  UNION ALL SELECT 'customer_distribution_by_country', SUM(r) FROM (
+    SELECT SUM(f.total_price) AS r FROM fact_sales f JOIN dim_customers c ON c.customer_id = f.customer_id
+    GROUP BY c.country)
+  UNION ALL SELECT 'sales_time_trends', SUM(r) FROM (
+    SELECT SUM(total_price) AS r FROM fact_sales GROUP BY date_trunc('month', sale_date))
+  UNION ALL SELECT 'sales_monthly_comparison', SUM(r) FROM (
+    SELECT SUM(total_price) AS r FROM fact_sales GROUP BY year(sale_date), month(sale_date))
+  UNION ALL SELECT 'store_sales_by_location', SUM(r) FROM (
+    SELECT SUM(f.total_price) AS r FROM fact_sales f JOIN dim_stores s ON s.store_id = f.store_id
+    GROUP BY s.country, s.city)
+  UNION ALL SELECT 'supplier_sales_by_country', SUM(r) FROM (
+    SELECT SUM(f.total_price) AS r FROM fact_sales f JOIN dim_suppliers s ON s.supplier_id = f.supplier_id
+    GROUP BY s.country))
+SELECT source, CAST(total_revenue AS DECIMAL(20,2)) AS total_revenue,
+       total_revenue IS NOT DISTINCT FROM (SELECT total_revenue FROM totals WHERE source = 'fact_sales')
+         AS matches
+FROM totals""")
+
 # Query name -> statement, for every query that these statements describe.
 QUERIES: dict[str, str] = {
     "messages_to_staging": MESSAGES_TO_STAGING,
@@ -405,5 +484,9 @@ QUERIES: dict[str, str] = {
     "product_most_reviews": PRODUCT_MOST_REVIEWS,
     "late_sales_by_month": LATE_SALES_BY_MONTH,
     "stream_warehouse_load": WAREHOUSE_LOAD,
+    "key_attribute_conflicts": KEY_ATTRIBUTE_CONFLICTS,
+    "integrity_audit": INTEGRITY_AUDIT,
+    "staging_profile_summary": STAGING_PROFILE_SUMMARY,
+    "revenue_reconciliation": REVENUE_RECONCILIATION,
     "live_sales_time_trends": SALES_TIME_TRENDS,
 }

@@ -96,9 +96,22 @@ def staging_profile_summary(df: DataFrame) -> DataFrame:
     return metrics.unionByName(full).unionByName(keys)
 
 
-def profile_distinct_approx(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of key cardinalities, one pass, no exact-distinct shuffle."""
+# HyperLogLog sketch size (log2 of buckets): about 0.8% relative standard error.
+SKETCH_LG_K = 14
+
+
+def distinct_estimate(column: str, lg_k: int = SKETCH_LG_K):
+    """Estimated distinct non-NULL values from a mergeable HyperLogLog sketch.
+
+    Each task folds its rows into one compact binary sketch; only sketches
+    cross the network, whatever the number of distinct values.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k)).cast("double")
+
+
+def profile_distinct_approx(df: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Sketch-based estimates of key cardinalities in one pass, with no exact-distinct shuffle."""
     cols = {"approx_ids": "id", "approx_customer_ids": "sale_customer_id",
             "approx_seller_ids": "sale_seller_id", "approx_product_ids": "sale_product_id",
             "approx_customer_emails": "customer_email"}
-    return df.agg(*[F.approx_count_distinct(c, rsd).cast("double").alias(name) for name, c in cols.items()])
+    return df.agg(*[distinct_estimate(c, lg_k).alias(name) for name, c in cols.items()])

@@ -5,7 +5,7 @@
 * :func:`late_sales_by_month` - how much of a month's revenue arrived after
   the month closed (restatements caused by late messages).
 * :func:`customer_count_by_country_approx` - distinct customers per country
-  from HyperLogLog++ sketches, with exact revenue.
+  from mergeable HyperLogLog sketches, with exact revenue.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from saleflake.operators.quality import SKETCH_LG_K, distinct_estimate
 from saleflake.plans.reports import Warehouse, report
 
 # Grouped reports whose revenue column covers every fact exactly once.
@@ -73,7 +74,7 @@ def late_sales_by_month(facts: DataFrame, arrivals: DataFrame, grace_days: int =
     ).orderBy("sale_month")
 
 
-def customer_count_by_country_approx(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
+def customer_count_by_country_approx(wh: Warehouse, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct customers with facts per country, and exact revenue.
 
     Facts meet the customer dimension to learn the country; each task then
@@ -83,6 +84,6 @@ def customer_count_by_country_approx(wh: Warehouse, rsd: float = 0.01) -> DataFr
     facts = wh["fact_sales"].select("customer_id", "total_price")
     customers = wh["dim_customers"].select("customer_id", "country")
     return facts.join(customers, "customer_id").groupBy("country").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("customer_count_est"),
+        distinct_estimate("customer_id", lg_k).alias("customer_count_est"),
         F.sum("total_price").alias("total_revenue"),
     )

@@ -12,13 +12,15 @@ the members that already exist gives
   already present.
 
 Plan shape, chosen for skewed keys (one customer may own a third of all
-rows): the per-key grouping is a ``min``/``min_by`` aggregate, so Spark
-combines each key map-side before the shuffle and a hot key costs one row
-per task, not one task for all its rows. Only the assignment join moves
-row-level data; it is an equi-join on the exact key, which adaptive
-execution may broadcast (small dimension) or split (skewed key). Rows with
-a NULL key part never enter a join or a grouping: they are routed around,
-so they cannot pile up in the NULL-key partition.
+rows): the per-key grouping is a ``min``/``min_by``/``count`` aggregate, so
+Spark combines each key map-side before the shuffle and a hot key costs one
+row per task, not one task for all its rows. Only the assignment join moves
+row-level data. It is an equi-join on the exact key plus a salt: rows of a
+hot key (at least ``hot_rows`` rows) are spread over ``salt_buckets`` salts
+by arrival position and the key's id row is repeated per salt, so the hot
+key's rows land in many join tasks. Rows with a NULL key part never enter
+a join or a grouping: they are routed around, so they cannot pile up in the
+NULL-key partition.
 """
 
 from __future__ import annotations
@@ -58,8 +60,16 @@ class Resolution:
         self.keymap.unpersist()
 
 
+# A key with at least this many rows in one load is "hot": its rows are
+# spread over SALT_BUCKETS join partitions. At most rows / HOT_ROWS keys can
+# be hot, which bounds the broadcast list of hot keys.
+HOT_ROWS = 1_000_000
+SALT_BUCKETS = 64
+
+
 def resolve_members(rows: DataFrame, existing: DataFrame | None, spec: DimensionSpec,
-                    carry: tuple[str, ...] = (), persist: bool = False) -> Resolution:
+                    carry: tuple[str, ...] = (), persist: bool = False,
+                    hot_rows: int = HOT_ROWS, salt_buckets: int = SALT_BUCKETS) -> Resolution:
     """Resolve ``rows`` (``_seq`` plus the spec's key and other columns).
 
     ``existing`` holds members loaded earlier, in the dimension's layout; a
@@ -76,8 +86,10 @@ def resolve_members(rows: DataFrame, existing: DataFrame | None, spec: Dimension
 
     firsts = keyed.groupBy(*spec.keys).agg(
         F.min("_seq").alias("_first_seq"),
-        F.min_by(F.struct(*[F.col(a) for a in spec.attrs]), F.col("_seq")).alias("_first"),
-    ) if spec.attrs else keyed.groupBy(*spec.keys).agg(F.min("_seq").alias("_first_seq"))
+        F.count(F.lit(1)).alias("_rows"),
+        *([F.min_by(F.struct(*[F.col(a) for a in spec.attrs]), F.col("_seq")).alias("_first")]
+          if spec.attrs else []),
+    )
 
     if existing is not None:
         # Only members whose key occurs in this batch matter. The semi-join
@@ -107,7 +119,19 @@ def resolve_members(rows: DataFrame, existing: DataFrame | None, spec: Dimension
     new_open = open_rows.select(F.col("_seq").alias(spec.id_col), *spec.keys, *spec.attrs)
     new_members = new_keyed.unionByName(new_open)
 
-    key_ids = firsts.select(*spec.keys, F.col("_member_id").alias(spec.id_col))
-    assigned = keyed.join(key_ids, list(spec.keys), "inner").select("_seq", spec.id_col, *carry)
+    # Hot keys: their rows take a salt from their arrival position and their
+    # id row is repeated once per salt, so no join task receives all of a
+    # hot key's rows. The hot list is small by construction (see HOT_ROWS).
+    hot = firsts.where(F.col("_rows") >= F.lit(hot_rows)).select(*spec.keys, F.lit(True).alias("_hot"))
+    salted_rows = keyed.join(F.broadcast(hot), list(spec.keys), "left").withColumn(
+        "_salt", F.when(F.col("_hot"), F.pmod(F.col("_seq"), F.lit(salt_buckets)).cast("int")).otherwise(F.lit(0))
+    )
+    key_ids = firsts.select(
+        *spec.keys, F.col("_member_id").alias(spec.id_col),
+        F.explode(F.when(F.col("_rows") >= F.lit(hot_rows), F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
+                  .otherwise(F.array(F.lit(0)))).alias("_salt"),
+    )
+    assigned = salted_rows.join(key_ids, list(spec.keys) + ["_salt"], "inner").select(
+        "_seq", spec.id_col, *carry)
     assigned_open = open_rows.select("_seq", F.col("_seq").alias(spec.id_col), *carry)
     return Resolution(new_members, assigned.unionByName(assigned_open), firsts)

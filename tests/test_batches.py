@@ -45,3 +45,18 @@ def test_running_count_matches_positions(spark):
     got = {r["k"]: r["running_total"] for r in running_count(keys, "k").collect()}
     expected = {k: i + 1 for i, k in enumerate(sorted(got))}
     assert got == expected and len(got) == len(range(0, 5000, 3))
+
+
+def test_salting_hot_keys_changes_nothing(spark, data_dir):
+    from saleflake.operators.dimensions import resolve_members
+    from saleflake.operators.warehouse import CUSTOMERS, STORES, member_rows
+
+    folder = os.path.join(data_dir, "sf0.001")
+    staged = staged_rows(decode_messages(read_messages(spark, f"{folder}/sale_messages.parquet"))).checkpoint()
+    for spec in (CUSTOMERS, STORES):
+        rows = member_rows(staged, spec)
+        plain = resolve_members(rows, None, spec)
+        salted = resolve_members(rows, None, spec, hot_rows=2, salt_buckets=4)
+        assert rows.groupBy(*spec.keys).count().where("count >= 2").count() > 0
+        assert sorted(plain.assignments.collect()) == sorted(salted.assignments.collect())
+        assert sorted(plain.new_members.collect()) == sorted(salted.new_members.collect())

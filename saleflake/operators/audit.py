@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleflake.operators.dimensions import key_complete
+from saleflake.operators.skew import salted_join
 from saleflake.operators.warehouse import (
     CUSTOMERS, DIMENSIONS, PETS, PRODUCTS, SELLERS, STORES, SUPPLIERS, member_rows,
 )
@@ -42,9 +43,12 @@ def _natural_key(df: DataFrame, spec) -> DataFrame:
 
 def _foreign_key(child: DataFrame, table: str, column: str, parent: DataFrame, parent_id: str,
                  name: str) -> DataFrame:
-    refs = child.where(F.col(column).isNotNull()).select(F.col(column).alias("_ref"))
+    """References with no member. References are counted per key first, so
+    a key referenced by a third of all rows reaches the anti-join as one row."""
+    refs = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_ref")).agg(
+        F.count(F.lit(1)).alias("_n"))
     orphans = refs.join(parent.select(F.col(parent_id).alias("_ref")), "_ref", "left_anti")
-    return orphans.agg(F.count(F.lit(1)).cast("long").alias("violations")).select(
+    return orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violations")).select(
         F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"), "violations"
     )
 
@@ -88,7 +92,9 @@ def key_attribute_conflicts(staged: DataFrame, tables: dict[str, DataFrame],
         if spec.table in prior:
             members = members.join(prior[spec.table].select(spec.id_col), spec.id_col, "left_anti")
         members = members.select(*spec.keys, spec.id_col, *[F.col(a).alias(f"_kept_{a}") for a in spec.attrs])
-        joined = rows.where(key_complete(spec)).join(members, list(spec.keys), "inner")
+        rows = rows.where(key_complete(spec))
+        counts = rows.groupBy(*spec.keys).agg(F.count(F.lit(1)).alias("_rows"))
+        joined = salted_join(rows, members.join(counts, list(spec.keys)), list(spec.keys), "_rows", "_seq")
         kept = [f"_kept_{a}" for a in spec.attrs]
         counts = joined.groupBy(spec.id_col, *kept).agg(*[
             (F.count_distinct(F.col(a)) + F.max(F.col(a).isNull().cast("int"))).alias(f"_n_{a}")
@@ -113,7 +119,7 @@ def resend_audit(messages: DataFrame) -> DataFrame:
     payloads. For each repeated payload, the first arrival and the number of
     copies come from a map-side-combined aggregate, and only later copies
     are listed. A payload sent very often is combined per task before the
-    shuffle, and adaptive execution splits its share of the join.
+    shuffle, and its copies are split over several join tasks.
     """
     digests = messages.where(F.col("payload").isNotNull()).select(
         arrival_seq(F.col("msg_offset"), F.col("msg_partition")).alias("_seq"),
@@ -122,6 +128,8 @@ def resend_audit(messages: DataFrame) -> DataFrame:
     groups = digests.groupBy("_digest").agg(
         F.min("_seq").alias("first_seq"), F.count(F.lit(1)).alias("copies")
     ).where(F.col("copies") > 1)
-    return digests.join(groups, "_digest").where(F.col("_seq") > F.col("first_seq")).select(
+    # A payload sent a great many times is split over several join tasks.
+    joined = salted_join(digests, groups, ["_digest"], "copies", "_seq")
+    return joined.where(F.col("_seq") > F.col("first_seq")).select(
         "_seq", "first_seq", F.col("copies").cast("long").alias("copies")
     )

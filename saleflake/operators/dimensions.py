@@ -32,6 +32,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from saleflake.operators.skew import HOT_ROWS, SALT_BUCKETS, salted_join
+
 
 @dataclass(frozen=True)
 class DimensionSpec:
@@ -60,13 +62,6 @@ class Resolution:
         self.keymap.unpersist()
 
 
-# A key with at least this many rows in one load is "hot": its rows are
-# spread over SALT_BUCKETS join partitions. At most rows / HOT_ROWS keys can
-# be hot, which bounds the broadcast list of hot keys.
-HOT_ROWS = 1_000_000
-SALT_BUCKETS = 64
-
-
 def resolve_members(rows: DataFrame, existing: DataFrame | None, spec: DimensionSpec,
                     carry: tuple[str, ...] = (), persist: bool = False,
                     hot_rows: int = HOT_ROWS, salt_buckets: int = SALT_BUCKETS) -> Resolution:
@@ -119,19 +114,10 @@ def resolve_members(rows: DataFrame, existing: DataFrame | None, spec: Dimension
     new_open = open_rows.select(F.col("_seq").alias(spec.id_col), *spec.keys, *spec.attrs)
     new_members = new_keyed.unionByName(new_open)
 
-    # Hot keys: their rows take a salt from their arrival position and their
-    # id row is repeated once per salt, so no join task receives all of a
-    # hot key's rows. The hot list is small by construction (see HOT_ROWS).
-    hot = firsts.where(F.col("_rows") >= F.lit(hot_rows)).select(*spec.keys, F.lit(True).alias("_hot"))
-    salted_rows = keyed.join(F.broadcast(hot), list(spec.keys), "left").withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(F.col("_seq"), F.lit(salt_buckets)).cast("int")).otherwise(F.lit(0))
-    )
-    key_ids = firsts.select(
-        *spec.keys, F.col("_member_id").alias(spec.id_col),
-        F.explode(F.when(F.col("_rows") >= F.lit(hot_rows), F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
-                  .otherwise(F.array(F.lit(0)))).alias("_salt"),
-    )
-    assigned = salted_rows.join(key_ids, list(spec.keys) + ["_salt"], "inner").select(
-        "_seq", spec.id_col, *carry)
+    # Rows of a hot key are split over several join tasks (see skew.py).
+    key_ids = firsts.select(*spec.keys, F.col("_member_id").alias(spec.id_col), "_rows")
+    assigned = salted_join(
+        keyed, key_ids, list(spec.keys), "_rows", "_seq", hot_rows=hot_rows, buckets=salt_buckets
+    ).select("_seq", spec.id_col, *carry)
     assigned_open = open_rows.select("_seq", F.col("_seq").alias(spec.id_col), *carry)
     return Resolution(new_members, assigned.unionByName(assigned_open), firsts)

@@ -77,11 +77,12 @@ def late_sales_by_month(facts: DataFrame, arrivals: DataFrame, grace_days: int =
 def customer_count_by_country_approx(wh: Warehouse, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct customers with facts per country, and exact revenue.
 
-    Facts meet the customer dimension to learn the country; each task then
-    keeps one small sketch per country, so only sketches cross the network
-    for the count.
+    Facts are first summed per customer (combined map-side, so a customer
+    with a third of all sales costs one row per task), then meet the
+    customer dimension to learn the country; each task keeps one small
+    sketch per country, so only sketches cross the network for the count.
     """
-    facts = wh["fact_sales"].select("customer_id", "total_price")
+    facts = wh["fact_sales"].groupBy("customer_id").agg(F.sum("total_price").alias("total_price"))
     customers = wh["dim_customers"].select("customer_id", "country")
     return facts.join(customers, "customer_id").groupBy("country").agg(
         distinct_estimate("customer_id", lg_k).alias("customer_count_est"),

@@ -23,7 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saleflake.operators.warehouse import DIMENSIONS, load_batch
+from saleflake.operators.warehouse import DIMENSIONS, TABLES, load_batch
 from saleflake.plans.publication import PUBLICATION_SCRIPT, PUBLICATION_THRESHOLD, publish_reports
 from saleflake.plans.reports import Warehouse, monthly_totals
 from saleflake.schemas import SALE_FIELD_NAMES
@@ -43,8 +43,7 @@ class StreamSettings:
 
 
 def warehouse_view(store: WarehouseStore) -> Warehouse:
-    from saleflake.operators.warehouse import TABLES
-
+    """The store's seven tables, with their paths, for reports and views."""
     return Warehouse({t: store.table(t) for t in TABLES}, {t: store.path(t) for t in TABLES})
 
 

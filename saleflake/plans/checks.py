@@ -86,5 +86,5 @@ def customer_count_by_country_approx(wh: Warehouse, lg_k: int = SKETCH_LG_K) ->
     customers = wh["dim_customers"].select("customer_id", "country")
     return facts.join(customers, "customer_id").groupBy("country").agg(
         distinct_estimate("customer_id", lg_k).alias("customer_count_est"),
-        F.sum("total_price").alias("total_revenue"),
+        F.sum("total_price").cast("decimal(20,2)").alias("total_revenue"),
     )

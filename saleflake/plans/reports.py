@@ -68,7 +68,7 @@ PER_SUPPLIER = """
     SELECT supplier_id, product_id, SUM(total_price) AS rev, SUM(quantity) AS qty, COUNT(*) AS n
     FROM {fact} GROUP BY supplier_id, product_id)
   SELECT pairs.supplier_id,
-         SUM(pairs.rev) AS rev, SUM(pairs.qty) AS qty, SUM(pairs.n) AS n,
+         CAST(SUM(pairs.rev) AS DECIMAL(20,2)) AS rev, SUM(pairs.qty) AS qty, SUM(pairs.n) AS n,
          COUNT(*) AS product_count,
          SUM(p.price * pairs.n) AS price_sum,
          SUM(CASE WHEN p.price IS NOT NULL THEN pairs.n ELSE 0 END) AS priced,
@@ -118,7 +118,7 @@ FROM ({PER_PRODUCT}) s JOIN {{products}} p ON p.product_id = s.product_id
 ORDER BY total_quantity_sold DESC NULLS FIRST, product_id ASC
 LIMIT {{k}}""",
     "product_category_revenue": f"""
-SELECT p.category, SUM(s.rev) AS total_revenue, SUM(s.qty) AS total_quantity,
+SELECT p.category, CAST(SUM(s.rev) AS DECIMAL(20,2)) AS total_revenue, SUM(s.qty) AS total_quantity,
        SUM(s.n) AS number_of_sales, {_ratio('SUM(s.rev)', 'SUM(s.qty)')} AS avg_price_per_item
 FROM ({PER_PRODUCT}) s JOIN {{products}} p ON p.product_id = s.product_id
 GROUP BY p.category
@@ -133,7 +133,7 @@ FROM ({PER_CUSTOMER}) s JOIN {{customers}} c ON c.customer_id = s.customer_id
 ORDER BY total_spent DESC NULLS FIRST, customer_id ASC
 LIMIT {{k}}""",
     "customer_distribution_by_country": f"""
-SELECT c.country, COUNT(*) AS customer_count, SUM(s.rev) AS total_revenue,
+SELECT c.country, COUNT(*) AS customer_count, CAST(SUM(s.rev) AS DECIMAL(20,2)) AS total_revenue,
        {_ratio('SUM(s.rev)', 'COUNT(s.rev)')} AS avg_customer_value
 FROM ({PER_CUSTOMER}) s JOIN {{customers}} c ON c.customer_id = s.customer_id
 GROUP BY c.country
@@ -169,7 +169,7 @@ FROM ({PER_STORE}) s JOIN {{stores}} st ON st.store_id = s.store_id
 ORDER BY total_revenue DESC NULLS FIRST, store_id ASC
 LIMIT {{k}}""",
     "store_sales_by_location": f"""
-SELECT st.country, st.city, COUNT(*) AS store_count, SUM(s.rev) AS total_revenue,
+SELECT st.country, st.city, COUNT(*) AS store_count, CAST(SUM(s.rev) AS DECIMAL(20,2)) AS total_revenue,
        SUM(s.n) AS total_sales, {_ratio('SUM(s.rev)', 'SUM(s.n)')} AS avg_sale_value
 FROM ({PER_STORE}) s JOIN {{stores}} st ON st.store_id = s.store_id
 GROUP BY st.country, st.city
@@ -194,7 +194,7 @@ SELECT su.supplier_id, su.name AS supplier_name, su.country, s.product_count,
 FROM ({PER_SUPPLIER}) s JOIN {{suppliers}} su ON su.supplier_id = s.supplier_id
 ORDER BY avg_product_price DESC NULLS FIRST, supplier_id ASC""",
     "supplier_sales_by_country": f"""
-SELECT su.country, COUNT(*) AS supplier_count, SUM(s.rev) AS total_revenue,
+SELECT su.country, COUNT(*) AS supplier_count, CAST(SUM(s.rev) AS DECIMAL(20,2)) AS total_revenue,
        SUM(s.qty) AS total_quantity_sold, {_ratio('SUM(s.rev)', 'SUM(s.qty)')} AS avg_price_per_item
 FROM (SELECT supplier_id, SUM(total_price) AS rev, SUM(quantity) AS qty
       FROM {{fact}} GROUP BY supplier_id) s

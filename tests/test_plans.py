@@ -42,3 +42,16 @@ def test_report_scan_reads_only_needed_columns(spark, folder):
 def test_profile_filter_reaches_the_scan(spark, folder):
     text = plan_text(jobs.profile_key_lookup(spark, folder))
     assert "PushedFilters: [IsNotNull(sale_customer_id), EqualTo(sale_customer_id,1)]" in text
+
+
+MONEY = {"total_revenue", "total_spent", "revenue", "monthly_revenue", "prev_month_revenue", "avg_order_value",
+         "avg_price_per_item", "avg_customer_value", "avg_items_per_order", "revenue_growth_percent",
+         "avg_sale_value", "avg_product_price", "sales_per_review", "late_revenue"}
+
+
+@pytest.mark.parametrize("name", sorted(REPORT_NAMES) + ["revenue_reconciliation", "late_sales_by_month",
+                                                       "customer_count_by_country_approx"])
+def test_money_columns_are_cents_with_twenty_digits(spark, folder, name):
+    for field in getattr(jobs, name)(spark, folder).schema.fields:
+        if field.name in MONEY:
+            assert field.dataType.simpleString() == "decimal(20,2)", (name, field.name, field.dataType)

@@ -48,8 +48,13 @@ def source_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(source_path(source_dir, table))
 
 
-def message_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The topic table of the folder, read as a stream."""
+# Message files per micro-batch: bounds what one batch decodes and keeps.
+FILES_PER_TRIGGER = 256
+
+
+def message_stream(spark: SparkSession, source_dir: str,
+                   max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
+    """The topic table of the folder, read as a stream in bounded micro-batches."""
     return stream_messages(spark, source_dir, max_files_per_trigger=max_files_per_trigger,
                            glob="sale_messages.parquet")
 
@@ -273,7 +278,7 @@ class StreamedWarehouse:
     store: WarehouseStore
 
 
-def _stream_load(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None):
+def _stream_load(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = FILES_PER_TRIGGER):
     store = WarehouseStore(spark, new_folder(spark, "stream-warehouse"))
     store.create(seeds=prior_members(spark, source_dir))
     store.append_execution_log(source_table(spark, source_dir, "script_log"))

@@ -251,6 +251,9 @@ class Warehouse:
 
     tables: dict[str, DataFrame]
     paths: dict[str, str] | None = None
+    # Load log of a batch-partitioned store: views then read only logged
+    # batches (and the seed batch), never one that is still being written.
+    log_path: str | None = None
 
     def __getitem__(self, table: str) -> DataFrame:
         return self.tables[table]
@@ -267,7 +270,12 @@ class Warehouse:
         """The template with each table as a path reference, for a catalog view."""
         if not self.paths:
             raise ValueError("view text needs the tables' storage paths")
-        refs = {ph: f"parquet.`{self.paths[t]}`" for ph, t in PLACEHOLDERS.items()}
+        if self.log_path:
+            logged = f"SELECT batch_id FROM parquet.`{self.log_path}`"
+            refs = {ph: f"(SELECT * FROM parquet.`{self.paths[t]}` WHERE batch_id < 0 OR batch_id IN ({logged}))"
+                    for ph, t in PLACEHOLDERS.items()}
+        else:
+            refs = {ph: f"parquet.`{self.paths[t]}`" for ph, t in PLACEHOLDERS.items()}
         return template.format(**refs, **params)
 
 

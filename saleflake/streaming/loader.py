@@ -7,6 +7,8 @@ One ``foreachBatch`` callback per micro-batch:
    members are seeded as batch -1) and write each dimension's new members;
 3. write the batch's facts, then its load-log row (fact count);
 4. if the publication gate fires, create the report views, then log once.
+   The views read only batches that have a load-log row, so a batch that
+   is still being written (or failed half way) never shows in a report.
 
 Every write replaces only the batch's own partition, so a batch replayed
 after a crash (the sink is at-least-once) rewrites the same rows: each
@@ -44,7 +46,8 @@ class StreamSettings:
 
 def warehouse_view(store: WarehouseStore) -> Warehouse:
     """The store's seven tables, with their paths, for reports and views."""
-    return Warehouse({t: store.table(t) for t in TABLES}, {t: store.path(t) for t in TABLES})
+    return Warehouse({t: store.table(t) for t in TABLES}, {t: store.path(t) for t in TABLES},
+                     log_path=store.path("load_log"))
 
 
 def load_micro_batch(store: WarehouseStore, batch: DataFrame, batch_id: int, settings: StreamSettings,

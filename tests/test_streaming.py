@@ -143,3 +143,21 @@ def test_crash_between_dimension_and_fact_writes_then_replay(spark, tmp_path):
     load_micro_batch(crashed, batch, 0, settings)
     for table in ("dim_customers", "dim_pets", "dim_products", "fact_sales"):
         assert sorted(clean.table(table).collect()) == sorted(crashed.table(table).collect()), table
+
+
+def test_views_skip_a_batch_without_a_log_row(spark, tmp_path):
+    store = WarehouseStore(spark, str(tmp_path / "wh"))
+    store.create()
+    settings = StreamSettings(checkpoint=str(tmp_path / "unused"), threshold=1, database="logged_views_test")
+    batch = spark.createDataFrame(
+        [(i, 0, datetime.datetime(2021, 6, 1), json.dumps(record(id=i, **s))) for i, s in enumerate(SALES)],
+        "msg_offset long, msg_partition int, msg_timestamp timestamp_ntz, payload string",
+    )
+    load_micro_batch(store, batch.where("msg_offset < 3"), 0, settings)
+    orders = "SELECT SUM(total_orders) FROM logged_views_test.store_avg_order_value"
+    assert spark.sql(orders).first()[0] == 3
+    with pytest.raises(RuntimeError):
+        load_micro_batch(store, batch.where("msg_offset >= 3"), 1, settings, fail_after_dimensions=True)
+    assert spark.sql(orders).first()[0] == 3
+    load_micro_batch(store, batch.where("msg_offset >= 3"), 1, settings)
+    assert spark.sql(orders).first()[0] == 6

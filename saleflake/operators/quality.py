@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from saleflake.schemas import SALE_FIELD_NAMES
 
-# Default labels of the two duplicate checks, as the original worksheet wrote them.
+# Default labels of the two duplicate checks; callers may pass their own.
 FULL_DUPLICATE_LABEL = "mock_data - полные дубликаты"
 CUSTOMER_KEY_DUPLICATE_LABEL = "dim_customers - дубликаты ключам"
 

@@ -133,82 +133,100 @@ def resend_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- profiling -------------------------------------------------------------
 
-def profile_row_count(spark, source_dir):
+def profile_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of staged rows."""
     return quality.profile_row_count(staged(spark, source_dir))
 
 
-def profile_distinct_ids(spark, source_dir):
+def profile_distinct_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct source ids; compare with the row count, as ids restart in every source file."""
     return quality.profile_distinct_ids(staged(spark, source_dir))
 
 
-def profile_key_cardinality(spark, source_dir):
+def profile_key_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct values of the three per-file sale_*_id columns."""
     return quality.profile_key_cardinality(staged(spark, source_dir))
 
 
-def profile_key_lookup(spark, source_dir):
+def profile_key_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer last names of the staged rows whose sale_customer_id is 1, repeats kept."""
     return quality.profile_key_lookup(staged(spark, source_dir))
 
 
-def profile_distinct_values(spark, source_dir):
+def profile_distinct_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The distinct pet_category values, NULL included."""
     return quality.profile_distinct_values(staged(spark, source_dir))
 
 
-def profile_preview(spark, source_dir):
+def profile_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw sale_date text of the ten earliest staged rows."""
     return quality.profile_preview(staged(spark, source_dir))
 
 
-def duplicate_rows(spark, source_dir):
+def duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of staged rows equal on every column but id."""
     return quality.duplicate_rows(staged(spark, source_dir))
 
 
-def duplicate_keys(spark, source_dir):
+def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of staged rows equal on the customer key plus postal code."""
     return quality.duplicate_keys(staged(spark, source_dir))
 
 
-def staging_profile_summary(spark, source_dir):
+def staging_profile_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All staging profile counts as (metric, value) rows for a dashboard."""
     return quality.staging_profile_summary(staged(spark, source_dir))
 
 
-def profile_distinct_approx(spark, source_dir):
+def profile_distinct_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch-based distinct counts of key columns, for fast profiling at scale."""
     return quality.profile_distinct_approx(staged(spark, source_dir))
 
 
 # -- warehouse -------------------------------------------------------------
 
-def warehouse_load(spark, source_dir):
+def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact table of the snowflake warehouse (dimensions written first)."""
     return warehouse(spark, source_dir)["fact_sales"]
 
 
-def dim_customers(spark, source_dir):
+def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer members: prior members plus one per new five-part key."""
     return warehouse(spark, source_dir)["dim_customers"]
 
 
-def dim_sellers(spark, source_dir):
+def dim_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seller members, one per four-part key."""
     return warehouse(spark, source_dir)["dim_sellers"]
 
 
-def dim_products(spark, source_dir):
+def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product members: prior members plus one per new thirteen-part key."""
     return warehouse(spark, source_dir)["dim_products"]
 
 
-def dim_stores(spark, source_dir):
+def dim_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store members, one per name, location, city and country."""
     return warehouse(spark, source_dir)["dim_stores"]
 
 
-def dim_suppliers(spark, source_dir):
+def dim_suppliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Supplier members, one per name, contact and email."""
     return warehouse(spark, source_dir)["dim_suppliers"]
 
 
-def dim_pets(spark, source_dir):
+def dim_pets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pet members, keyed on the resolved customer, pet name and breed."""
     return warehouse(spark, source_dir)["dim_pets"]
 
 
-def integrity_audit(spark, source_dir):
+def integrity_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violations of the warehouse's primary, natural and foreign keys."""
     return audit.integrity_audit(warehouse(spark, source_dir).tables)
 
 
-def key_attribute_conflicts(spark, source_dir):
+def key_attribute_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New members whose rows disagree on a non-key attribute (first arrival kept)."""
     lw = loaded(spark, source_dir)
     return audit.key_attribute_conflicts(lw.staged, lw.warehouse.tables, prior_members(spark, source_dir))
 
@@ -245,15 +263,18 @@ product_rating_sales_correlation = _report("product_rating_sales_correlation")
 product_most_reviews = _report("product_most_reviews")
 
 
-def revenue_reconciliation(spark, source_dir):
+def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each grouped revenue report's total against the fact table's revenue."""
     return checks.revenue_reconciliation(warehouse(spark, source_dir))
 
 
-def customer_count_by_country_approx(spark, source_dir):
+def customer_count_by_country_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct customers per country with exact revenue."""
     return checks.customer_count_by_country_approx(warehouse(spark, source_dir))
 
 
-def late_sales_by_month(spark, source_dir):
+def late_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sale month, the sales and revenue that arrived after the month closed."""
     lw = loaded(spark, source_dir)
     arrivals = lw.staged.select(F.col("_seq").alias("sale_id"), F.col("msg_timestamp").alias("arrival"))
     return checks.late_sales_by_month(lw.warehouse["fact_sales"], arrivals)
@@ -261,11 +282,13 @@ def late_sales_by_month(spark, source_dir):
 
 # -- publication -----------------------------------------------------------
 
-def running_fact_count(spark, source_dir):
+def running_fact_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each fact with the number of facts up to it in sale_id order."""
     return publication.running_count(warehouse(spark, source_dir)["fact_sales"], "sale_id")
 
 
-def threshold_gate(spark, source_dir):
+def threshold_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The publication gate: one row if the fact count reaches 10,000 and nothing is logged."""
     return publication.threshold_gate(
         warehouse(spark, source_dir)["fact_sales"], source_table(spark, source_dir, "script_log")
     )
@@ -292,17 +315,17 @@ def streamed(spark: SparkSession, source_dir: str) -> StreamedWarehouse:
     return _memo(spark, source_dir, "stream", lambda: _stream_load(spark, source_dir))
 
 
-def stream_warehouse_load(spark, source_dir):
+def stream_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact table kept by the message stream (checkpointed, replay-safe)."""
     return streamed(spark, source_dir).store.table("fact_sales")
 
 
-def live_sales_time_trends(spark, source_dir):
+def live_sales_time_trends(spark: SparkSession, source_dir: str) -> DataFrame:
     """The monthly trend from the stream's per-batch monthly totals."""
     return trend_from_monthly(streamed(spark, source_dir).store.read("monthly_sales"))
 
 
-def report_publication(spark, source_dir):
+def report_publication(spark: SparkSession, source_dir: str) -> DataFrame:
     """The execution log after the stream: prior entries plus one publication at most."""
     return streamed(spark, source_dir).store.read_execution_log()
 

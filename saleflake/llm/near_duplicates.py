@@ -11,8 +11,10 @@
    on the signatures themselves.
 4. Within a posting list each node is first compared with its smallest node only.
    Lists whose nodes are then connected need nothing more. Where a list holds
-   several components, the nodes of different ones are compared. So a large group
-   of near copies costs one comparison per copy and no link is lost.
+   several components, its nodes are posted again under the rarest members of their
+   full sets, and only those of different components that can still reach the
+   similarity are compared. So a large group of near copies costs about one
+   comparison per copy, and no link is lost.
 5. Every link is confirmed on the full sets.
 """
 
@@ -110,21 +112,35 @@ def _rare_postings(nodes: DataFrame) -> DataFrame:
     return seen.select("node", F.explode(rare).alias("rare")).select("rare.key", "node")
 
 
-def _across_components(postings: DataFrame, roots: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of nodes in different components that agree on at least MATCHES coordinates."""
-    placed = postings.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+def _rivals(postings: DataFrame, roots: DataFrame) -> DataFrame:
+    """(key, node, root, ...) of the posting lists that hold nodes of several components."""
+    placed = postings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    placed = placed.join(mixed.select("key"), "key")
-    groups = placed.select("key", "root").distinct()
-    rivals = groups.withColumnRenamed("root", "root_a").join(groups.withColumnRenamed("root", "root_b"), "key") \
-        .where("root_a < root_b")
-    pairs = (rivals.join(placed.select("key", F.col("root").alias("root_a"), F.col("node").alias("a")), ["key", "root_a"])
-             .join(placed.select("key", F.col("root").alias("root_b"), F.col("node").alias("b")), ["key", "root_b"])
-             .select("a", "b").distinct())
-    known = nodes.select("node", "n_shingles", "signature")
-    return (pairs.join(known.toDF("a", "n_a", "sig_a"), "a").join(known.toDF("b", "n_b", "sig_b"), "b")
+    return placed.join(mixed.select("key"), "key")
+
+
+def _across_components(postings: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of nodes in different components whose full sets can be alike enough.
+
+    Two sets that are alike share one of the rarest few members of each. Members
+    are ordered from rare to common; ``place`` counts from the rare end. A node that
+    differs from a common base by its own edits has these in front, so it meets none
+    of the base's other copies.
+    """
+    rivals = _rivals(postings, roots).select("node").distinct()
+    members = sets.join(rivals, "node").select("node", F.size("members").alias("n"), F.explode("members").alias("key"))
+    shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    placed = (members.join(shared, "key").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("times", "key"))).alias("seen"))
+              .withColumn("front", F.expr(f"cast(n - ceil({SIMILARITY} * n / 100) + 1 - (n - size(seen)) as int)")).where("front > 0")
+              .select("node", "n", (F.col("n") - F.size("seen")).alias("own"), F.posexplode(F.slice("seen", F.lit(1), F.col("front"))))
+              .select("node", "n", (F.col("own") + F.col("pos")).alias("place"), "col.key"))
+    placed = stored(_rivals(placed, roots), "rivals")
+    enough = f"least(n_a - place_a, n_b - place_b) * {100 + SIMILARITY} >= {SIMILARITY} * (n_a + n_b)"
+    names = ["key", "node", "n", "place", "root"]
+    one, other = (placed.select(names).toDF("key", *(f"{x}_{side}" for x in names[1:])) for side in "ab")
+    return (one.join(other, "key").where("root_a < root_b").where(enough)
             .where(f"100 * least(n_a, n_b) >= {SIMILARITY} * greatest(n_a, n_b)")
-            .where(F.size(F.array_intersect("sig_a", "sig_b")) >= MATCHES).select("a", "b"))
+            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -151,7 +167,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
              .groupBy("node").agg(F.max(F.struct("n", -F.col("a"))).alias("best"))
              .select((-F.col("best.col2")).alias("a"), F.col("node").alias("b")))
     links = stored(_confirmed(stars, sets), "links")
-    rest = stored(_confirmed(_across_components(postings, connected(links), nodes), sets), "links")
+    rest = stored(_confirmed(_across_components(postings, connected(links), sets), sets), "links")
     roots = connected(links.union(rest))
 
     same = nodes.join(roots, "node", "left").select("digest", "n_shingles", F.coalesce("root", "node").alias("component_id"))
@@ -159,3 +175,16 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
                     .alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+
+
+def without_near_duplicates(documents: DataFrame) -> DataFrame:
+    """``documents`` with one row of each group of near duplicates, the one with the smallest doc_id.
+
+    Of rows that share a doc_id one stays, too. Rows without a doc_id stay.
+    """
+    judged = stored(near_duplicates(documents), "near-duplicates")
+    dropped = judged.where("not kept").select("doc_id").distinct()
+    repeated = judged.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id")
+    stay = documents.join(dropped, "doc_id", "left_anti")
+    return (stay.join(repeated, "doc_id", "left_anti")
+            .unionByName(stay.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(documents.columns))

@@ -13,11 +13,13 @@ from saleflake.llm import (
 # A document with at least this score counts as toxic.
 TOXIC = 0.7
 
-# (host, path, verdict) of the addresses that are let in or kept out.
-URL_RULES = [
-    ("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
-    ("com", "/fr/", "allow"), ("com", "/de/", "block"),
-]
+# The addresses that are let in or kept out.
+URL_RULES = """
+select * from values
+    ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
+    ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
+    as rules(host, path, verdict)
+"""
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -50,7 +52,7 @@ def secret_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rule and verdict for every page's address."""
-    return url_rules.judge_urls(table(spark, source_dir, "pages"), spark.createDataFrame(URL_RULES, "host string, path string, verdict string"))
+    return url_rules.judge_urls(table(spark, source_dir, "pages"), spark.sql(URL_RULES))
 
 
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:

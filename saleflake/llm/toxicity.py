@@ -76,14 +76,16 @@ def _sample(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(term, open, toxic, times): how many documents of a class have a word, or a word beginning so."""
+    """(term, open, toxic, times): how many documents of a class have a word, or a word beginning so, outside quotations."""
     counts: Counter = Counter()
     for batch in blocks(batches):
         block = TextBlock(batch.column("text"), LETTERS_AND_DIGITS, lower=True)
+        plain = ~_quoted(block, np.arange(len(block.starts)))
         for text, toxic in enumerate(batch.column("toxic").to_pylist()):
             raw = block.data[block.offsets[text]:block.offsets[text + 1]].tobytes()
             own, base = slice(block.first[text], block.first[text + 1]), block.offsets[text]
-            words = {raw[a:b].decode("utf-8", "replace") for a, b in zip(block.starts[own] - base, block.ends[own] - base, strict=True)}
+            spans = zip(block.starts[own][plain[own]] - base, block.ends[own][plain[own]] - base, strict=True)
+            words = {raw[a:b].decode("utf-8", "replace") for a, b in spans}
             counts.update((word, False, toxic) for word in words if len(word) >= STEM_LENGTHS[0])
             counts.update({(word[:size], True, toxic) for word in words for size in STEM_LENGTHS if size <= len(word)})
     keys = list(counts)

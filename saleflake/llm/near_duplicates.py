@@ -182,9 +182,7 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
 
     Of rows that share a doc_id one stays, too. Rows without a doc_id stay.
     """
-    judged = stored(near_duplicates(documents), "near-duplicates")
-    dropped = judged.where("not kept").select("doc_id").distinct()
-    repeated = judged.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id")
-    stay = documents.join(dropped, "doc_id", "left_anti")
-    return (stay.join(repeated, "doc_id", "left_anti")
-            .unionByName(stay.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(documents.columns))
+    dropped = near_duplicates(documents).where("not kept").select("doc_id").distinct()
+    # Both steps need equal ids together, so the texts are shuffled once.
+    stay = documents.where("doc_id is not null").join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return stay.unionByName(documents.where("doc_id is null")).select(documents.columns)

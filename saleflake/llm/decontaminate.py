@@ -23,7 +23,7 @@ from saleflake.llm.words import LETTERS_AND_DIGITS, TextBlock, blocks, covered
 WINDOW = 10
 # Every task holds the phrases of the whole evaluation set. Larger sets are searched in several runs.
 MAX_ITEM_BYTES = 64 << 20
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 
 
 @dataclass

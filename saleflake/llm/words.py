@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 
 _BASE = 0xD6E8FEB86659FD93
 
@@ -147,6 +147,7 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
             high = max(low + 1, int(np.searchsorted(total, before + limit, side="right")))
             yield batch.slice(low, high - low)
             low = high
+        pa.default_memory_pool().release_unused()
 
 
 def covered(starts: np.ndarray, ends: np.ndarray, count: int) -> np.ndarray:

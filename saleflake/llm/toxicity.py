@@ -28,7 +28,7 @@ STEM_LENGTHS = range(4, 9)
 # A term must be this many times as frequent in toxic documents as in others, and so
 # unevenly spread that chance would do it about once in exp(LEAST_EVIDENCE) terms.
 LEAST_LIFT = 20
-LEAST_EVIDENCE = 9
+LEAST_EVIDENCE = 11
 CONTEXT = 8
 VOICES = range(1, 5)
 
@@ -70,8 +70,10 @@ def _sample(documents: DataFrame, labels: DataFrame) -> DataFrame:
         .join(F.broadcast(picked), "doc_id").select("text", "toxic")
     names = [f"voice{i}" for i in range(len(VOICES))]
     sample = sample.mapInArrow(_voices, "text string, toxic int, " + ", ".join(f"{name} long" for name in names))
-    for name in names:
-        sample = sample.dropDuplicates([name, "toxic"])
+    for name in names:  # the same one each time, so that a model can be fitted again
+        rest = [x for x in ("text", *names) if x != name]
+        sample = (sample.groupBy(name, "toxic").agg(F.min(F.struct(F.xxhash64("text").alias("order"), *rest)).alias("one"))
+                  .select(name, "toxic", *(f"one.{x}" for x in rest)))
     return sample.select("text", "toxic")
 
 

@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from saleflake.schemas import DATE_TEXT_FORMAT, DATE_TEXT_PATTERN, SALE_FIELDS, Field
 
 # Integral values are checked through a wide decimal, which also accepts
-# exponent notation such as ``1.0E7``.
-_WIDE_DECIMAL = "decimal(38,6)"
+# exponent notation such as ``1.0E7``. A plain fraction is judged by its digits, however
+# many there are.
+_WIDE_DECIMAL = "decimal(38,18)"
+_FRACTION = r"^[^eE.]*\.[0-9]*[1-9][0-9]*\s*$"
 
 
 def text_column(name: str) -> str:
@@ -36,7 +38,7 @@ def typed_value(field: Field, text: Column) -> Column:
     """The staging value of one field's text (NULL when it does not fit)."""
     if field.kind == "int":
         wide = text.try_cast(_WIDE_DECIMAL)
-        return F.when(wide == F.floor(wide), wide.try_cast("int"))
+        return F.when((wide == F.floor(wide)) & ~text.rlike(_FRACTION), wide.try_cast("int"))
     if field.kind == "decimal":
         return text.try_cast(f"decimal({field.precision},{field.scale})")
     return text

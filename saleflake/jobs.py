@@ -54,13 +54,24 @@ FILES_PER_TRIGGER = 256
 
 def message_stream(spark: SparkSession, source_dir: str,
                    max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
-    """The topic table of the folder, read as a stream in bounded micro-batches."""
-    return stream_messages(spark, source_dir, max_files_per_trigger=max_files_per_trigger,
-                           glob="sale_messages.parquet")
+    """The topic table of the folder, read as a stream in bounded micro-batches.
+
+    The table is one Parquet file or a folder of part files. Written as a
+    pattern, its path stands for either.
+    """
+    return stream_messages(spark, source_path(source_dir, "sale_messages")[:-1] + "[t]",
+                           max_files_per_trigger=max_files_per_trigger)
+
+
+def _message_files(spark: SparkSession, source_dir: str) -> tuple:
+    """What the topic table consists of now: number of files, bytes and latest change."""
+    files = spark.read.format("binaryFile").load(source_path(source_dir, "sale_messages"))
+    return tuple(files.agg(F.count("path"), F.sum("length"), F.max("modificationTime").cast("string")).first())
 
 
 def _memo(spark: SparkSession, source_dir: str, what: str, build):
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), what)
+    """What ``build`` gives, kept until messages are added to the folder's topic."""
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), what, _message_files(spark, source_dir))
     with _LOCK:
         if key not in _MEMO:
             _MEMO[key] = build()

@@ -39,6 +39,8 @@ def storage_root(spark: SparkSession) -> str:
         return root
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="saleflake-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root

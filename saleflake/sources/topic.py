@@ -1,9 +1,9 @@
 """The sale topic: reading messages and decoding them into staging rows.
 
 A message carries one flat JSON object with the fifty sale fields. Decoding is
-a single ``from_json`` to an all-text struct (numbers keep their literal, such
-as ``41558.0``), followed by the typing rules of
-:mod:`saleflake.functions.conform`. Both are narrow, per-row expressions: the
+a single ``from_json`` to an all-text struct, followed by the typing rules of
+:mod:`saleflake.functions.conform`. Bare numbers are put in quotes first, so
+that they keep their literal (``41558.0``, ``1.50``, ``100000000``). Both are narrow, per-row expressions: the
 decode never shuffles and scales with the number of topic partitions.
 
 Arrival order is ``_seq = msg_offset * 4 + msg_partition``: unique per message,
@@ -19,15 +19,36 @@ from pyspark.sql import types as T
 from saleflake.functions.conform import conform, text_column
 from saleflake.schemas import MESSAGE_SCHEMA, SALE_FIELD_NAMES, SALE_TEXT_SCHEMA
 
-# Stride between offsets in ``_seq``; the topic has at most this many partitions.
+# Stride between offsets in ``_seq``: how many partitions a topic has at most, unless
+# a caller says otherwise.
 PARTITION_STRIDE = 4
 
-_CORRUPT = "_corrupt_payload"
-_DECODE_SCHEMA = T.StructType(list(SALE_TEXT_SCHEMA.fields) + [T.StructField(_CORRUPT, T.StringType())])
+# A JSON string; unrolled and possessive, so that long texts do not recurse in the regex engine.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# From the end of the last match on: anything but numbers, then one number that a value ends with.
+_BARE_NUMBER = (r'(?s)\G([^"0-9\-]*+(?:' + _STRING + r'[^"0-9\-]*+)*+)'
+                r'(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+\-]?+[0-9]++)?+)(?=\s*+[,}\]])')
+_ARRAY = r"\[[^\[\]]*+\]"
 
 
-def arrival_seq(offset: Column, partition: Column) -> Column:
-    return offset.cast("long") * F.lit(PARTITION_STRIDE) + partition.cast("long")
+def arrival_seq(offset: Column, partition: Column, stride: int = PARTITION_STRIDE) -> Column:
+    """``offset * stride + partition``; a partition number at or above the stride fails the job."""
+    too_many = F.raise_error(F.concat(
+        F.lit("partition "), partition.cast("string"), F.lit(f" of a topic that is read with a stride of {stride}")))
+    return F.when(partition >= stride, too_many.cast("long")).otherwise(
+        offset.cast("long") * F.lit(stride) + partition.cast("long"))
+
+
+def _payload_object(payload: Column) -> Column:
+    """The sale fields as text if the payload is exactly one JSON object, else NULL."""
+    quoted = F.regexp_replace(payload, _BARE_NUMBER, '$1"$2"')
+    # As the only element of an array, an object with anything behind it shows. A payload
+    # that closes this array itself has a bracket too many outside its strings.
+    outside = F.regexp_replace(payload, "(?s)" + _STRING, "")
+    for _ in range(3):
+        outside = F.regexp_replace(outside, _ARRAY, "")
+    found = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), T.ArrayType(SALE_TEXT_SCHEMA), {"mode": "PERMISSIVE"})
+    return F.when((F.size(found) == 1) & (F.locate("]", outside) == 0), F.get(found, F.lit(0)))
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
@@ -43,7 +64,7 @@ def stream_messages(spark: SparkSession, path: str | None = None, kafka: dict[st
     ``subscribe``) the Kafka source is used and its columns are renamed to
     the message layout; otherwise Parquet message files in the folder
     ``path`` (only names matching ``glob``, if given) are read as they
-    arrive, in order of modification time.
+    arrive, in order of modification time, however old they are.
     """
     if kafka is not None:
         raw = spark.readStream.format("kafka").options(**kafka).load()
@@ -53,7 +74,8 @@ def stream_messages(spark: SparkSession, path: str | None = None, kafka: dict[st
             F.col("timestamp").cast("timestamp_ntz").alias("msg_timestamp"),
             F.col("value").cast("string").alias("payload"),
         )
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    # Without this, files a week older than the newest one are left out for good.
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if glob:
@@ -61,23 +83,20 @@ def stream_messages(spark: SparkSession, path: str | None = None, kafka: dict[st
     return reader.parquet(path)
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, stride: int = PARTITION_STRIDE) -> DataFrame:
     """Decode and type every message; one output row per message.
 
     Output: ``_seq``, the fifty typed staging columns, ``msg_partition``,
     ``msg_offset``, ``msg_timestamp``, ``payload`` and ``reason`` (NULL when
-    the message conforms).
+    the message conforms). ``stride`` is above every partition number.
     """
-    parsed = F.from_json(
-        "payload", _DECODE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-    )
     texts = messages.select(
-        arrival_seq(F.col("msg_offset"), F.col("msg_partition")).alias("_seq"),
+        arrival_seq(F.col("msg_offset"), F.col("msg_partition"), stride).alias("_seq"),
         "msg_partition", "msg_offset", "msg_timestamp", "payload",
-        parsed.alias("_j"),
+        _payload_object(F.col("payload")).alias("_j"),
     ).select(
         "_seq", "msg_partition", "msg_offset", "msg_timestamp", "payload",
-        (F.col("_j").isNull() | F.col(f"_j.{_CORRUPT}").isNotNull()).alias("_not_object"),
+        F.col("_j").isNull().alias("_not_object"),
         *[F.col(f"_j.{name}").alias(text_column(name)) for name in SALE_FIELD_NAMES],
     )
     keep = ["_seq", "msg_partition", "msg_offset", "msg_timestamp", "payload", "_not_object"]

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from saleflake.operators import audit, quality
 from saleflake.operators.warehouse import DIMENSIONS, TABLES, load_batch
-from saleflake.plans import checks, publication
+from saleflake.plans import checks, insights, publication
 from saleflake.plans.reports import Warehouse, report, trend_from_monthly
 from saleflake.schemas import SALE_FIELD_NAMES
 from saleflake.session import new_folder
@@ -286,9 +286,27 @@ def customer_count_by_country_approx(spark: SparkSession, source_dir: str) -> Da
 
 def late_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per sale month, the sales and revenue that arrived after the month closed."""
-    lw = loaded(spark, source_dir)
-    arrivals = lw.staged.select(F.col("_seq").alias("sale_id"), F.col("msg_timestamp").alias("arrival"))
-    return checks.late_sales_by_month(lw.warehouse["fact_sales"], arrivals)
+    return checks.late_sales_by_month(staged(spark, source_dir))
+
+
+def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every list price a product has had, with its sales."""
+    return insights.product_price_history(warehouse(spark, source_dir))
+
+
+def customer_merge_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer members that are probably one person."""
+    return insights.customer_merge_candidates(warehouse(spark, source_dir))
+
+
+def revenue_without_resends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue with and without messages that were sent twice."""
+    return insights.revenue_without_resends(warehouse(spark, source_dir), resend_audit(spark, source_dir))
+
+
+def seller_discounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each seller's prices lie below list price."""
+    return insights.seller_discounts(warehouse(spark, source_dir))
 
 
 # -- publication -----------------------------------------------------------

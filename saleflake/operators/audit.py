@@ -72,10 +72,10 @@ def key_attribute_conflicts(staged: DataFrame, tables: dict[str, DataFrame],
     """Members whose rows disagree on a non-key attribute (NULL counts as a value).
 
     Only new members whose key has no NULL part: members listed in ``prior``
-    were loaded earlier and took nothing from these rows. A row's member is
-    found by its key, as the load assigned it. All attributes of a dimension
-    are counted in one aggregate per member (distinct values combine
-    map-side, so a hot member costs one row per task and value).
+    were loaded earlier and took nothing from these rows. All attributes of a
+    dimension are counted in one aggregate per key (distinct values combine
+    map-side, so a hot key costs one row per task and value), which then meets
+    its member.
     """
     prior = prior or {}
     fact = tables["fact_sales"].select(F.col("sale_id").alias("_seq"), "customer_id")
@@ -92,14 +92,11 @@ def key_attribute_conflicts(staged: DataFrame, tables: dict[str, DataFrame],
         if spec.table in prior:
             members = members.join(prior[spec.table].select(spec.id_col), spec.id_col, "left_anti")
         members = members.select(*spec.keys, spec.id_col, *[F.col(a).alias(f"_kept_{a}") for a in spec.attrs])
-        rows = rows.where(key_complete(spec))
-        counts = rows.groupBy(*spec.keys).agg(F.count(F.lit(1)).alias("_rows"))
-        joined = salted_join(rows, members.join(counts, list(spec.keys)), list(spec.keys), "_rows", "_seq")
-        kept = [f"_kept_{a}" for a in spec.attrs]
-        counts = joined.groupBy(spec.id_col, *kept).agg(*[
+        # One row per key is left to meet the members.
+        counts = rows.where(key_complete(spec)).groupBy(*spec.keys).agg(*[
             (F.count_distinct(F.col(a)) + F.max(F.col(a).isNull().cast("int"))).alias(f"_n_{a}")
             for a in spec.attrs
-        ])
+        ]).join(members, list(spec.keys))
         per_attr = F.explode(F.array(*[
             F.struct(F.lit(a).alias("attribute"), F.col(f"_n_{a}").cast("long").alias("distinct_values"),
                      F.col(f"_kept_{a}").cast("string").alias("kept_value"))

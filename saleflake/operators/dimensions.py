@@ -8,23 +8,23 @@ the members that already exist gives
   ``_seq`` of the rows carrying the key and whose other columns come from
   that first row (NULLs included); plus one member per row that has a NULL
   key part, with id = that row's ``_seq`` (NULL never equals NULL in a key);
-* the **assignments**: for every row, the id of its member, whether new or
+* a **look-up** that gives every row the id of its member, whether new or
   already present.
 
 Plan shape, chosen for skewed keys (one customer may own a third of all
 rows): the per-key grouping is a ``min``/``min_by``/``count`` aggregate, so
 Spark combines each key map-side before the shuffle and a hot key costs one
-row per task, not one task for all its rows. Only the assignment join moves
-row-level data. It is an equi-join on the exact key plus a salt: rows of a
-hot key (at least ``hot_rows`` rows) are spread over ``salt_buckets`` salts
-by arrival position and the key's id row is repeated per salt, so the hot
-key's rows land in many join tasks. Rows with a NULL key part never enter
-a join or a grouping: they are routed around, so they cannot pile up in the
-NULL-key partition.
+row per task, not one task for all its rows. Only the look-up of ids moves
+row-level data. It joins on a digest of the key, so neither long texts nor wide
+keys are shuffled, and it is a broadcast where the batch has few members. Rows of
+a hot key (at least ``hot_rows`` rows) are spread over ``salt_buckets`` join tasks.
+Rows with a NULL key part get a digest of their own, so they match nothing and do
+not pile up in one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -32,7 +32,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saleflake.operators.skew import HOT_ROWS, SALT_BUCKETS, salted_join
+from saleflake.operators.skew import HOT_ROWS, SALT_BUCKETS, row_digest, salted_join
 
 
 @dataclass(frozen=True)
@@ -52,25 +52,39 @@ def key_complete(spec: DimensionSpec) -> Column:
     return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in spec.keys])
 
 
+def key_digest(spec: DimensionSpec, source: Callable[[str], Column] = F.col) -> Column:
+    """What a row's natural key is looked up by; ``source`` gives the row's column for a key part."""
+    parts = [source(k).alias(k) for k in spec.keys]
+    complete = reduce(lambda a, b: a & b, [source(k).isNotNull() for k in spec.keys])
+    return F.when(complete, row_digest(*parts)).otherwise(F.encode(F.concat(F.lit("row "), F.col("_seq")), "UTF-8"))
+
+
 @dataclass
 class Resolution:
     new_members: DataFrame
-    assignments: DataFrame
     keymap: DataFrame
+    spec: DimensionSpec
+    hot_rows: int = HOT_ROWS
+    salt_buckets: int = SALT_BUCKETS
+
+    def look_up(self, rows: DataFrame, digest: str) -> DataFrame:
+        """``rows`` (with ``_seq``) and their member's id in place of the ``digest`` column."""
+        ids = self.keymap.select(row_digest(*self.spec.keys).alias(digest), F.col("_member_id"), "_rows")
+        found = salted_join(rows, ids, [digest], "_rows", "_seq", how="left", hot_rows=self.hot_rows, buckets=self.salt_buckets)
+        kept = [c for c in rows.columns if c != digest]
+        return found.select(*kept, F.coalesce("_member_id", "_seq").alias(self.spec.id_col))
 
     def release(self) -> None:
         self.keymap.unpersist()
 
 
 def resolve_members(rows: DataFrame, existing: DataFrame | None, spec: DimensionSpec,
-                    carry: tuple[str, ...] = (), persist: bool = False,
+                    persist: bool = False,
                     hot_rows: int = HOT_ROWS, salt_buckets: int = SALT_BUCKETS) -> Resolution:
     """Resolve ``rows`` (``_seq`` plus the spec's key and other columns).
 
     ``existing`` holds members loaded earlier, in the dimension's layout; a
     key equal to one of theirs takes their id and makes no new member.
-    ``carry`` names extra columns of ``rows`` copied into the assignments,
-    so that a later step can use them without joining back on ``_seq``.
     With ``persist`` the per-key map (one row per distinct key) is kept for
     the caller, so writing the new members and assigning the rows share one
     aggregation; call :meth:`Resolution.release` when both are written.
@@ -113,11 +127,4 @@ def resolve_members(rows: DataFrame, existing: DataFrame | None, spec: Dimension
     )
     new_open = open_rows.select(F.col("_seq").alias(spec.id_col), *spec.keys, *spec.attrs)
     new_members = new_keyed.unionByName(new_open)
-
-    # Rows of a hot key are split over several join tasks (see skew.py).
-    key_ids = firsts.select(*spec.keys, F.col("_member_id").alias(spec.id_col), "_rows")
-    assigned = salted_join(
-        keyed, key_ids, list(spec.keys), "_rows", "_seq", hot_rows=hot_rows, buckets=salt_buckets
-    ).select("_seq", spec.id_col, *carry)
-    assigned_open = open_rows.select("_seq", F.col("_seq").alias(spec.id_col), *carry)
-    return Resolution(new_members, assigned.unionByName(assigned_open), firsts)
+    return Resolution(new_members, firsts, spec, hot_rows, salt_buckets)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saleflake.operators.skew import row_digest
 from saleflake.schemas import SALE_FIELD_NAMES
 
 # Default labels of the two duplicate checks; callers may pass their own.
@@ -54,8 +55,11 @@ def profile_preview(df: DataFrame, columns: tuple[str, ...] = ("sale_date",), n:
 
 
 def duplicate_groups(df: DataFrame, columns: tuple[str, ...], label: str) -> DataFrame:
-    """Number of groups of two or more rows equal on ``columns`` (NULLs equal here)."""
-    groups = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_rows"))
+    """Number of groups of two or more rows equal on ``columns`` (NULLs equal here).
+
+    Rows are compared by a digest, so that long texts are not shuffled.
+    """
+    groups = df.groupBy(row_digest(*columns).alias("_digest")).agg(F.count(F.lit(1)).alias("_rows"))
     return groups.where(F.col("_rows") > 1).agg(
         F.lit(label).alias("check_type"), F.count(F.lit(1)).alias("duplicate_count")
     )

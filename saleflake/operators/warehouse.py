@@ -15,13 +15,12 @@ back to staging.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleflake.functions.conform import parse_date_text
-from saleflake.operators.dimensions import DimensionSpec, resolve_members
+from saleflake.operators.dimensions import DimensionSpec, key_digest, resolve_members
 from saleflake.schemas import WAREHOUSE_SCHEMAS
 
 CUSTOMERS = DimensionSpec(
@@ -66,9 +65,9 @@ def member_source(table: str, column: str) -> Column:
     return F.col(_PREFIX[table] + column)
 
 
-def member_rows(staged: DataFrame, spec: DimensionSpec, carry: tuple[str, ...] = ()) -> DataFrame:
+def member_rows(staged: DataFrame, spec: DimensionSpec) -> DataFrame:
     cols = [member_source(spec.table, c).alias(c) for c in spec.keys + spec.attrs]
-    return staged.select("_seq", *cols, *carry)
+    return staged.select("_seq", *cols)
 
 
 def unit_price(total: Column, quantity: Column) -> Column:
@@ -83,11 +82,10 @@ def in_table_order(df: DataFrame, table: str) -> DataFrame:
 
 @dataclass
 class BatchLoad:
-    """New members per dimension, the batch's facts and its row-to-member map."""
+    """New members per dimension and the batch's facts."""
 
     new_members: dict[str, DataFrame]
     facts: DataFrame
-    assignments: dict[str, DataFrame] = field(default_factory=dict)
     resolutions: list = field(default_factory=list)
 
     def release(self) -> None:
@@ -103,39 +101,34 @@ def load_batch(staged: DataFrame, existing: dict[str, DataFrame | None], persist
     :meth:`BatchLoad.release`, so the member writes and the fact write
     share the groupings instead of recomputing them.
     """
-    pet_carry = ("customer_pet_name", "customer_pet_breed", "customer_pet_type")
-    customers = resolve_members(
-        member_rows(staged, CUSTOMERS, pet_carry), existing.get("dim_customers"), CUSTOMERS,
-        carry=pet_carry, persist=persist,
-    )
-    pet_rows = customers.assignments.select(
-        "_seq", "customer_id",
+    specs = (CUSTOMERS, SELLERS, PRODUCTS, STORES, SUPPLIERS)
+    resolved = {
+        spec.table: resolve_members(member_rows(staged, spec), existing.get(spec.table), spec, persist=persist)
+        for spec in specs
+    }
+    customer_key = key_digest(CUSTOMERS, lambda part: member_source("dim_customers", part)).alias("_key")
+    pet_rows = resolved["dim_customers"].look_up(staged.select(
+        "_seq", customer_key,
         F.col("customer_pet_name").alias("pet_name"),
         F.col("customer_pet_breed").alias("pet_breed"),
         F.col("customer_pet_type").alias("pet_type"),
-    )
-    pets = resolve_members(pet_rows, existing.get("dim_pets"), PETS, persist=persist)
-
-    resolved = {"dim_customers": customers, "dim_pets": pets}
-    for spec in (SELLERS, PRODUCTS, STORES, SUPPLIERS):
-        resolved[spec.table] = resolve_members(
-            member_rows(staged, spec), existing.get(spec.table), spec, persist=persist
-        )
+    ), "_key")
+    resolved["dim_pets"] = resolve_members(pet_rows, existing.get("dim_pets"), PETS, persist=persist)
 
-    base = staged.select(
-        F.col("_seq").alias("sale_id"),
+    # One pass: the rows, narrowed to what a fact needs, collect one member id after another.
+    facts = staged.select(
+        "_seq",
         parse_date_text(F.col("sale_date")).alias("sale_date"),
         F.col("sale_quantity").alias("quantity"),
         F.col("sale_total_price").alias("total_price"),
         unit_price(F.col("sale_total_price"), F.col("sale_quantity")).alias("unit_price"),
+        *[key_digest(spec, lambda part, table=spec.table: member_source(table, part)).alias(f"_{spec.table}") for spec in specs],
     )
-    fact_keys = [resolved[s.table].assignments.select(F.col("_seq").alias("sale_id"), s.id_col)
-                 for s in (CUSTOMERS, SELLERS, PRODUCTS, STORES, SUPPLIERS)]
-    facts = reduce(lambda left, right: left.join(right, "sale_id", "inner"), fact_keys, base)
+    for spec in specs:
+        facts = resolved[spec.table].look_up(facts, f"_{spec.table}")
 
     return BatchLoad(
         new_members={t: in_table_order(r.new_members, t) for t, r in resolved.items()},
-        facts=in_table_order(facts, "fact_sales"),
-        assignments={t: r.assignments for t, r in resolved.items()},
+        facts=in_table_order(facts.withColumnRenamed("_seq", "sale_id"), "fact_sales"),
         resolutions=list(resolved.values()),
     )

@@ -4,8 +4,8 @@
   to the fact table's revenue.
 * :func:`late_sales_by_month` - how much of a month's revenue arrived after
   the month closed (restatements caused by late messages).
-* :func:`customer_count_by_country_approx` - distinct customers per country
-  from mergeable HyperLogLog sketches, with exact revenue.
+* :func:`customer_count_by_country_approx` - distinct customers per country,
+  with exact revenue.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from saleflake.operators.quality import SKETCH_LG_K, distinct_estimate
+from saleflake.functions.conform import parse_date_text
 from saleflake.plans.reports import Warehouse, report
 
 # Grouped reports whose revenue column covers every fact exactly once.
@@ -53,18 +53,16 @@ def revenue_reconciliation(wh: Warehouse) -> DataFrame:
     )
 
 
-def late_sales_by_month(facts: DataFrame, arrivals: DataFrame, grace_days: int = 0) -> DataFrame:
+def late_sales_by_month(staged: DataFrame, grace_days: int = 0) -> DataFrame:
     """Per sale month: sales and revenue that arrived after the month (plus grace) closed.
 
-    ``arrivals`` maps ``sale_id`` to ``arrival`` (the message time). The
-    join is on the fact key and both sides are row-level, so it is a
-    shuffle join that adaptive execution can split on skew.
+    Every staged row is one sale and has its date, price and message time, so
+    neither the facts nor a join are needed.
     """
-    month = F.trunc(F.col("sale_date"), "MM")
-    closes = F.date_add(F.last_day(F.col("sale_date")), grace_days)
-    late = F.to_date(F.col("arrival")) > closes
-    rows = facts.where(F.col("sale_date").isNotNull()).join(arrivals, "sale_id", "inner")
-    return rows.groupBy(month.alias("sale_month")).agg(
+    rows = staged.select(parse_date_text(F.col("sale_date")).alias("sale_date"), F.col("sale_total_price").alias("total_price"),
+                         F.col("msg_timestamp").alias("arrival")).where("sale_date is not null")
+    late = F.to_date(F.col("arrival")) > F.date_add(F.last_day(F.col("sale_date")), grace_days)
+    return rows.groupBy(F.trunc(F.col("sale_date"), "MM").alias("sale_month")).agg(
         F.count(F.when(late, F.lit(1))).alias("late_sales"),
         F.sum(F.when(late, F.col("total_price"))).alias("late_revenue"),
         F.count(F.lit(1)).alias("total_sales"),
@@ -74,17 +72,17 @@ def late_sales_by_month(facts: DataFrame, arrivals: DataFrame, grace_days: int =
     ).orderBy("sale_month")
 
 
-def customer_count_by_country_approx(wh: Warehouse, lg_k: int = SKETCH_LG_K) -> DataFrame:
-    """Estimated distinct customers with facts per country, and exact revenue.
+def customer_count_by_country_approx(wh: Warehouse) -> DataFrame:
+    """Distinct customers with facts per country, and exact revenue.
 
     Facts are first summed per customer (combined map-side, so a customer
     with a third of all sales costs one row per task), then meet the
-    customer dimension to learn the country; each task keeps one small
-    sketch per country, so only sketches cross the network for the count.
+    customer dimension to learn the country. One row per customer is left,
+    so counting rows is exact and cheaper than an estimate.
     """
     facts = wh["fact_sales"].groupBy("customer_id").agg(F.sum("total_price").alias("total_price"))
     customers = wh["dim_customers"].select("customer_id", "country")
     return facts.join(customers, "customer_id").groupBy("country").agg(
-        distinct_estimate("customer_id", lg_k).alias("customer_count_est"),
+        F.count(F.lit(1)).cast("double").alias("customer_count_est"),
         F.sum("total_price").cast("decimal(20,2)").alias("total_revenue"),
     )

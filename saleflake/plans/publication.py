@@ -1,9 +1,9 @@
 """Publishing the reports once the warehouse holds enough sales.
 
 * :func:`running_count` - the position of every row in key order, computed
-  without moving all rows into one task: the rows are range-partitioned and
-  sorted per partition, each partition is counted, and a prefix sum over
-  the (few) partition counts gives each partition's starting offset.
+  without moving all rows into one task: keys fall into buckets of
+  ``BUCKET_KEYS`` consecutive values, rows are numbered within their bucket,
+  and a running sum over the bucket counts gives where each bucket starts.
 * :func:`threshold_gate` - fires once, when the fact count reaches ``n`` and
   the execution log has no entry for (name, n).
 * :func:`publish_reports` - creates or replaces the nineteen report views,
@@ -23,36 +23,27 @@ from saleflake.plans.reports import REPORT_NAMES, Warehouse, report_view_text
 PUBLICATION_SCRIPT = "10000_rows_script"
 PUBLICATION_THRESHOLD = 10000
 
-# monotonically_increasing_id() puts the partition index above bit 33.
-_PARTITION_SHIFT = 33
+# Consecutive key values that are numbered in one task.
+BUCKET_KEYS = 1_000_000
 
 
 def running_count(df: DataFrame, key: str, name: str = "running_total") -> DataFrame:
-    """``key`` and the number of rows with a key at most this row's (keys unique)."""
-    ordered = df.select(key).repartitionByRange(F.col(key).asc()).sortWithinPartitions(key)
-    indexed = ordered.select(
-        key,
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mid"),
-    )
-    counts = indexed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    # One row per partition: an ordered window over them is cheap, and their
-    # number bounds the broadcast.
-    offsets = counts.select(
-        "_part",
-        (F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, 0))
-         - F.col("_rows")).alias("_before"),
-    )
-    local = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), _PARTITION_SHIFT)
-    return indexed.join(F.broadcast(offsets), "_part").select(
-        key, (F.col("_before") + local + F.lit(1)).cast("long").alias(name)
-    )
+    """``key`` (unique whole numbers) and the number of rows with a key at most this row's."""
+    rows = df.select(key, F.floor(F.col(key) / F.lit(BUCKET_KEYS)).alias("_bucket"))
+    before = (F.sum("_rows").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+              - F.col("_rows"))
+    # One row per bucket, so one task can sum them.
+    starts = rows.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows")).select("_bucket", before.alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(key))
+    return rows.withColumn("_place", place).join(starts, "_bucket").select(
+        key, (F.col("_before") + F.col("_place")).cast("long").alias(name))
 
 
 def threshold_gate(facts: DataFrame, log: DataFrame, name: str = PUBLICATION_SCRIPT,
                    n: int = PUBLICATION_THRESHOLD) -> DataFrame:
     """One row (script_name, rows_count, crossing_sale_id) if the gate fires, else none."""
-    nth = running_count(facts, "sale_id").where(F.col("running_total") == F.lit(n)).select(
+    # Each task keeps its n smallest ids at most.
+    nth = facts.select("sale_id").orderBy("sale_id").offset(n - 1).limit(1).select(
         F.lit(name).alias("script_name"), F.lit(n).cast("int").alias("rows_count"),
         F.col("sale_id").alias("crossing_sale_id"),
     )

@@ -48,7 +48,7 @@ def test_running_count_matches_positions(spark):
 
 
 def test_salting_hot_keys_changes_nothing(spark, data_dir):
-    from saleflake.operators.dimensions import resolve_members
+    from saleflake.operators.dimensions import key_digest, resolve_members
     from saleflake.operators.warehouse import CUSTOMERS, STORES, member_rows
 
     folder = os.path.join(data_dir, "sf0.001")
@@ -58,5 +58,29 @@ def test_salting_hot_keys_changes_nothing(spark, data_dir):
         plain = resolve_members(rows, None, spec)
         salted = resolve_members(rows, None, spec, hot_rows=2, salt_buckets=4)
         assert rows.groupBy(*spec.keys).count().where("count >= 2").count() > 0
-        assert sorted(plain.assignments.collect()) == sorted(salted.assignments.collect())
+        keyed = rows.select("_seq", key_digest(spec).alias("_key"))
+        assert sorted(plain.look_up(keyed, "_key").collect()) == sorted(salted.look_up(keyed, "_key").collect())
         assert sorted(plain.new_members.collect()) == sorted(salted.new_members.collect())
+
+
+def test_small_dimensions_need_no_shuffle_of_facts(spark, data_dir):
+    from saleflake.operators.warehouse import load_batch
+
+    folder = os.path.join(data_dir, "sf0.001")
+    staged = staged_rows(decode_messages(read_messages(spark, f"{folder}/sale_messages.parquet"))).checkpoint()
+    load = load_batch(staged, {}, persist=True)
+    for members in load.new_members.values():
+        members.count()
+    plan = load.facts._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+    load.release()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_running_count_without_exchange_reuse(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        count = running_count(spark.range(0, 6_000_000, 3).repartition(5), "id")
+        assert count.where("running_total <> id / 3 + 1").count() == 0
+        assert count.count() == 2_000_000
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

@@ -33,6 +33,7 @@ from saleflake.schemas import SALE_FIELD_NAMES
 from saleflake.session import new_folder
 from saleflake.sources.store import WarehouseStore
 from saleflake.sources.topic import stream_messages
+from saleflake.streaming import rejects
 from saleflake.streaming.ingest import StagingPaths, run_staging_stream
 from saleflake.streaming.loader import StreamSettings, start_warehouse_stream, warehouse_view
 
@@ -304,6 +305,11 @@ def revenue_without_resends(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.revenue_without_resends(warehouse(spark, source_dir), resend_audit(spark, source_dir))
 
 
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many first-time buyers of each month come back."""
+    return insights.customer_cohort_retention(warehouse(spark, source_dir))
+
+
 def seller_discounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """How far each seller's prices lie below list price."""
     return insights.seller_discounts(warehouse(spark, source_dir))
@@ -330,10 +336,18 @@ class StreamedWarehouse:
     store: WarehouseStore
 
 
-def _stream_load(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = FILES_PER_TRIGGER):
-    store = WarehouseStore(spark, new_folder(spark, "stream-warehouse"))
+def stream_into(spark: SparkSession, source_dir: str, folder: str,
+                max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> StreamedWarehouse:
+    """Load the messages that the warehouse in ``folder`` does not have yet.
+
+    The folder keeps the tables and the stream's checkpoint, so a later session
+    goes on where this one stopped. A new folder starts with the prior members.
+    """
+    store = WarehouseStore(spark, folder)
+    started = store.exists("execution_log")
     store.create(seeds=prior_members(spark, source_dir))
-    store.append_execution_log(source_table(spark, source_dir, "script_log"))
+    if not started:
+        store.append_execution_log(source_table(spark, source_dir, "script_log"))
     settings = StreamSettings(checkpoint=store.path("_checkpoint"))
     messages = message_stream(spark, source_dir, max_files_per_trigger)
     start_warehouse_stream(messages, store, settings).awaitTermination()
@@ -341,7 +355,7 @@ def _stream_load(spark: SparkSession, source_dir: str, max_files_per_trigger: in
 
 
 def streamed(spark: SparkSession, source_dir: str) -> StreamedWarehouse:
-    return _memo(spark, source_dir, "stream", lambda: _stream_load(spark, source_dir))
+    return _memo(spark, source_dir, "stream", lambda: stream_into(spark, source_dir, new_folder(spark, "stream-warehouse")))
 
 
 def stream_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -349,6 +363,16 @@ def stream_warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return streamed(spark, source_dir).store.table("fact_sales")
 
 
+def stream_rejects_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refused messages per day and reason, counted as the topic streams in."""
+    def count() -> str:
+        folder = new_folder(spark, "reject-counts")
+        rejects.count_rejects(message_stream(spark, source_dir), f"{folder}/counts", f"{folder}/checkpoint").awaitTermination()
+        return f"{folder}/counts"
+
+    return rejects.rejects_summary(spark, _memo(spark, source_dir, "reject counts", count))
+
+
 def live_sales_time_trends(spark: SparkSession, source_dir: str) -> DataFrame:
     """The monthly trend from the stream's per-batch monthly totals."""
     return trend_from_monthly(streamed(spark, source_dir).store.read("monthly_sales"))

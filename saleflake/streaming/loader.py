@@ -50,8 +50,7 @@ def warehouse_view(store: WarehouseStore) -> Warehouse:
                      log_path=store.path("load_log"))
 
 
-def load_micro_batch(store: WarehouseStore, batch: DataFrame, batch_id: int, settings: StreamSettings,
-                     fail_after_dimensions: bool = False) -> None:
+def load_micro_batch(store: WarehouseStore, batch: DataFrame, batch_id: int, settings: StreamSettings) -> None:
     """Load one micro-batch of messages into the store (the ``foreachBatch`` body)."""
     decoded = decode_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -63,10 +62,6 @@ def load_micro_batch(store: WarehouseStore, batch: DataFrame, batch_id: int, set
         existing = {spec.table: store.existing(spec.table, batch_id) for spec in DIMENSIONS}
         load = load_batch(staged_table, existing, persist=True)
         try:
-            if fail_after_dimensions:
-                for spec in DIMENSIONS:
-                    store.write(spec.table, load.new_members[spec.table], batch_id)
-                raise RuntimeError("stopped between the dimension and fact writes")
             store.write_load(load, batch_id)
         finally:
             load.release()

@@ -15,6 +15,7 @@ from helpers import messages, record
 from saleflake import jobs
 from saleflake.sources import dropfolder
 from saleflake.sources.topic import decode_messages, stream_messages
+from saleflake.streaming import rejects
 
 
 def seen(spark, stream, scratch: str) -> set[int]:
@@ -92,3 +93,29 @@ def test_odd_csv_files_load_beside_each_other(spark, scratch):
         "MOCK_DATA_lines.csv": [{"a\nb": "1", "id": "2"}],
     }
     assert [row.file_name for row in dropfolder.skipped_files(spark, scratch).collect()] == ["MOCK_DATA_open.csv"]
+
+
+def test_rejects_are_counted_once_per_day_and_reason(spark, scratch):
+    topic, counts = f"{scratch}/topic", (f"{scratch}/counts", f"{scratch}/checkpoint")
+    bad = [record(customer_age="x", sale_quantity="y"), record(customer_age="z"), record(), None, "[]"]
+    messages(spark, bad).coalesce(1).write.parquet(topic)
+    rejects.count_rejects(stream_messages(spark, topic), *counts).awaitTermination()
+    messages(spark, [record(customer_age="late")], start_offset=9).coalesce(1).write.mode("append").parquet(topic)
+    for _ in range(2):
+        rejects.count_rejects(stream_messages(spark, topic), *counts).awaitTermination()
+    got = {row.reason: (row.rejected_messages, row.total_messages) for row in rejects.rejects_summary(spark, counts[0]).collect()}
+    assert got == {"customer_age": (3, 6), "sale_quantity": (1, 6), "payload": (2, 6)}
+
+
+def test_a_later_session_loads_only_new_messages(spark, scratch, data_dir):
+    for name in ("prior_customers", "prior_products", "script_log"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").write.parquet(f"{scratch}/source/{name}.parquet")
+    topic = f"{scratch}/source/sale_messages.parquet"
+    messages(spark, [record(id=i) for i in range(3)]).coalesce(1).write.parquet(topic)
+    first = jobs.stream_into(spark, f"{scratch}/source", f"{scratch}/warehouse").store
+    assert first.table("fact_sales").count() == 3
+    log = first.read_execution_log().count()
+    messages(spark, [record(id=9)], start_offset=50).coalesce(1).write.mode("append").parquet(topic)
+    again = jobs.stream_into(spark, f"{scratch}/source", f"{scratch}/warehouse").store
+    assert again.read("load_log").orderBy("batch_id").select("facts").collect() == [(3,), (1,)]
+    assert again.table("fact_sales").count() == 4 and again.read_execution_log().count() == log

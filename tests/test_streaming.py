@@ -40,6 +40,15 @@ SALES = [
 DATABASE = "stream_test_reports"
 
 
+class StoppedBeforeFacts(WarehouseStore):
+    """A store whose process stops between the dimension and fact writes."""
+
+    def write(self, table, df, batch_id):
+        if table == "fact_sales":
+            raise RuntimeError("stopped between the dimension and fact writes")
+        super().write(table, df, batch_id)
+
+
 def write_message_file(folder: str, name: str, sales: list[tuple[int, dict]], stamp: float) -> None:
     """A Parquet message file; each sale is (offset, fields) on partition 0."""
     table = pa.table({
@@ -139,7 +148,7 @@ def test_crash_between_dimension_and_fact_writes_then_replay(spark, tmp_path):
         store.create()
     load_micro_batch(clean, batch, 0, settings)
     with pytest.raises(RuntimeError):
-        load_micro_batch(crashed, batch, 0, settings, fail_after_dimensions=True)
+        load_micro_batch(StoppedBeforeFacts(spark, crashed.root), batch, 0, settings)
     load_micro_batch(crashed, batch, 0, settings)
     for table in ("dim_customers", "dim_pets", "dim_products", "fact_sales"):
         assert sorted(clean.table(table).collect()) == sorted(crashed.table(table).collect()), table
@@ -157,7 +166,7 @@ def test_views_skip_a_batch_without_a_log_row(spark, tmp_path):
     orders = "SELECT SUM(total_orders) FROM logged_views_test.store_avg_order_value"
     assert spark.sql(orders).first()[0] == 3
     with pytest.raises(RuntimeError):
-        load_micro_batch(store, batch.where("msg_offset >= 3"), 1, settings, fail_after_dimensions=True)
+        load_micro_batch(StoppedBeforeFacts(spark, store.root), batch.where("msg_offset >= 3"), 1, settings)
     assert spark.sql(orders).first()[0] == 3
     load_micro_batch(store, batch.where("msg_offset >= 3"), 1, settings)
     assert spark.sql(orders).first()[0] == 6

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from saleflake.operators import audit, quality
 from saleflake.operators.warehouse import DIMENSIONS, TABLES, load_batch
-from saleflake.plans import checks, insights, publication
+from saleflake.plans import checks, forecast, growth, insights, publication
 from saleflake.plans.reports import Warehouse, report, trend_from_monthly
 from saleflake.schemas import SALE_FIELD_NAMES
 from saleflake.session import new_folder
@@ -315,6 +315,18 @@ def seller_discounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.seller_discounts(warehouse(spark, source_dir))
 
 
+def dimension_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New members per dimension and load date, respelled ones counted apart."""
+    lw = loaded(spark, source_dir)
+    return growth.dimension_growth(lw.staged, lw.warehouse["fact_sales"], prior_members(spark, source_dir))
+
+
+def store_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units each store will sell per category, with the forecasts of the last three months beside what was sold."""
+    latest = source_table(spark, source_dir, "sale_messages").agg(F.max("msg_timestamp")).first()[0]
+    return forecast.store_demand_forecast(warehouse(spark, source_dir), latest)
+
+
 # -- publication -----------------------------------------------------------
 
 def running_fact_count(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -336,20 +348,21 @@ class StreamedWarehouse:
     store: WarehouseStore
 
 
-def stream_into(spark: SparkSession, source_dir: str, folder: str,
-                max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> StreamedWarehouse:
+def stream_into(spark: SparkSession, source_dir: str, folder: str, messages: DataFrame | None = None,
+                publish: bool = True) -> StreamedWarehouse:
     """Load the messages that the warehouse in ``folder`` does not have yet.
 
     The folder keeps the tables and the stream's checkpoint, so a later session
     goes on where this one stopped. A new folder starts with the prior members.
+    ``messages`` is the stream to load, by default the topic table in ``source_dir``.
     """
     store = WarehouseStore(spark, folder)
     started = store.exists("execution_log")
     store.create(seeds=prior_members(spark, source_dir))
     if not started:
         store.append_execution_log(source_table(spark, source_dir, "script_log"))
-    settings = StreamSettings(checkpoint=store.path("_checkpoint"))
-    messages = message_stream(spark, source_dir, max_files_per_trigger)
+    settings = StreamSettings(checkpoint=store.path("_checkpoint"), publish=publish)
+    messages = message_stream(spark, source_dir) if messages is None else messages
     start_warehouse_stream(messages, store, settings).awaitTermination()
     return StreamedWarehouse(store)
 

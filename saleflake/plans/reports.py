@@ -22,7 +22,7 @@ a hot member is combined map-side. Top-k reports compile to
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -254,6 +254,9 @@ class Warehouse:
     # Load log of a batch-partitioned store: views then read only logged
     # batches (and the seed batch), never one that is still being written.
     log_path: str | None = None
+    # Batches merged so far, and where the merged rows of each table are.
+    merges: list[int] = field(default_factory=list)
+    merged_paths: dict[str, str] = field(default_factory=dict)
 
     def __getitem__(self, table: str) -> DataFrame:
         return self.tables[table]
@@ -272,12 +275,18 @@ class Warehouse:
             raise ValueError("view text needs the tables' storage paths")
         if self.log_path:
             logged = f"SELECT batch_id FROM parquet.`{self.log_path}`"
-            refs = {ph: f"(SELECT * FROM parquet.`{self.paths[t]}` WHERE batch_id < 0 OR batch_id IN ({logged}))"
+            later = f"batch_id > {self.merges[-1]} AND " if self.merges else ""
+            refs = {ph: f"(SELECT * FROM parquet.`{self.paths[t]}` WHERE batch_id < 0 OR {later}batch_id IN ({logged}){self._merged(t)})"
                     for ph, t in PLACEHOLDERS.items()}
         else:
             refs = {ph: f"parquet.`{self.paths[t]}`" for ph, t in PLACEHOLDERS.items()}
         return template.format(**refs, **params)
 
+    def _merged(self, table: str) -> str:
+        if table not in self.merged_paths:
+            return ""
+        return f" UNION ALL SELECT * FROM parquet.`{self.merged_paths[table]}` WHERE batch_id IN ({', '.join(map(str, self.merges))})"
+
 
 def monthly_totals(facts: DataFrame) -> DataFrame:
     """Per-month sums of a set of facts, to be added up across batches."""

@@ -10,14 +10,20 @@ batch ``-1``.
 A batch looks up existing members only in *earlier* batches. Without that
 rule a replayed batch would find its own new members, treat them as old,
 and overwrite its partition with nothing.
+
+Small batches are merged from time to time. The merged rows go to a folder of
+their own and count from the moment that a mark for them exists, so a merge that
+stops half way changes nothing. The files of merged batches are no longer read; they
+stay until whoever runs the warehouse removes them.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +50,11 @@ def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
 
 
+# Tables whose finished batches are merged. The load log has one row per batch and stays as it is.
+MERGED_TABLES = TABLES + ("staging", "rejects", "monthly_sales")
+MERGED_FILE_BYTES = 256 << 20
+
+
 @dataclass
 class WarehouseStore:
     spark: SparkSession
@@ -108,11 +119,52 @@ class WarehouseStore:
         self.write("dim_pets", load.new_members["dim_pets"], batch_id)
         self.write("fact_sales", load.facts, batch_id)
 
-    def has_batches(self, table: str) -> bool:
-        fs, hadoop_path = self._fs_path(table)
+    def _names(self, folder: str, pattern: str) -> list[str]:
+        fs, hadoop_path = self._fs_path(folder)
         jvm = self.spark.sparkContext._jvm
-        found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(hadoop_path, "batch_id=*"))
-        return found is not None and len(found) > 0
+        return [one.getPath().getName() for one in fs.globStatus(jvm.org.apache.hadoop.fs.Path(hadoop_path, pattern)) or ()]
+
+    def has_batches(self, table: str) -> bool:
+        return bool(self._names(table, "batch_id=*"))
+
+    def merges(self) -> list[int]:
+        """The last batch of every completed merge, in order."""
+        return sorted(int(name.removeprefix("up-to-")) for name in self._names("merges", "up-to-*"))
+
+    def _parts(self, table: str) -> list[tuple[str, Column]]:
+        """The folders that hold the table's current rows, with the batches that count in each."""
+        merges = self.merges()
+        later = F.col("batch_id") > F.lit(merges[-1] if merges else SEED_BATCH)
+        parts = [(table, later | (F.col("batch_id") == F.lit(SEED_BATCH))), (f"merged/{table}", F.col("batch_id").isin(merges))]
+        return [part for part in parts if self.has_batches(part[0])]
+
+    def files(self, table: str) -> DataFrame:
+        """(path, length, batch_id) of the data files that hold the table's current rows."""
+        none = self.spark.createDataFrame([], "path string, length long, batch_id long")
+        return reduce(DataFrame.unionByName, (
+            self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(self.path(folder))
+            .where(current).select("path", "length", F.col("batch_id").cast("long").alias("batch_id"))
+            for folder, current in self._parts(table)), none)
+
+    def merge_finished_batches(self) -> int | None:
+        """Merge the batches loaded since the last merge into few files; returns the last one merged.
+
+        The newest batch stays out, because a restarted stream may load it again. No
+        stream may be loading meanwhile. Rows and ids do not change.
+        """
+        newest = self.read("load_log").agg(F.max("batch_id")).first()[0]
+        done = self.merges()
+        if newest is None or newest - 1 <= (done[-1] if done else SEED_BATCH):
+            return None
+        last = newest - 1
+        fresh = F.col("batch_id").between((done[-1] if done else SEED_BATCH) + 1, last)
+        for table in MERGED_TABLES:
+            count, size = self.files(table).where(fresh).agg(F.count("path"), F.sum("length")).first()
+            if count:
+                few = min(count, -(-size // MERGED_FILE_BYTES))
+                write_partition(self.read(table).where(fresh).coalesce(few), self.path(f"merged/{table}"), last)
+        self._mkdirs(f"merges/up-to-{last}")
+        return last
 
     def read(self, table: str) -> DataFrame:
         """The table with its ``batch_id`` column.
@@ -121,9 +173,9 @@ class WarehouseStore:
         a plan resolved over an empty folder would miss the partition
         column once a batch writes into it.
         """
-        if not self.has_batches(table):
-            return self.spark.createDataFrame([], self.schema(table))
-        return self.spark.read.schema(self.schema(table)).parquet(self.path(table))
+        parts = [self.spark.read.schema(self.schema(table)).parquet(self.path(folder)).where(current)
+                 for folder, current in self._parts(table)]
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], self.schema(table))
 
     def table(self, table: str) -> DataFrame:
         """The table in its published layout (no batch column)."""

@@ -46,8 +46,9 @@ class StreamSettings:
 
 def warehouse_view(store: WarehouseStore) -> Warehouse:
     """The store's seven tables, with their paths, for reports and views."""
-    return Warehouse({t: store.table(t) for t in TABLES}, {t: store.path(t) for t in TABLES},
-                     log_path=store.path("load_log"))
+    merged = {t: f"merged/{t}" for t in TABLES if store.merges() and store.has_batches(f"merged/{t}")}
+    return Warehouse({t: store.table(t) for t in TABLES}, {t: store.path(t) for t in TABLES}, log_path=store.path("load_log"),
+                     merges=store.merges(), merged_paths={t: store.path(folder) for t, folder in merged.items()})
 
 
 def load_micro_batch(store: WarehouseStore, batch: DataFrame, batch_id: int, settings: StreamSettings) -> None:

@@ -26,7 +26,8 @@ _ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _SENSITIVE = re.compile(r"(?ai)passw|passphrase|secret|token|api.?key|credential|bearer|private.?key|authorization|signature")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+# A value begins behind the equals sign of its name; at its end equals signs are base64 padding.
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 # Texts that match none of this have no span; it runs on whole columns.
 _ANY = r"(?i)passw|passphrase|secret|token|api.?key|credential|bearer|private.?key|authorization|signature|akia[a-z0-9]{12}|[0-9a-f]{32}"
 

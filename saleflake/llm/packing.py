@@ -1,6 +1,7 @@
 """Pack tokenized documents into training sequences of fixed length with little padding.
 
-Each task packs the documents it reads. Pieces are first put where they fit best,
+Documents are dealt out and ordered by a hash, so that every task sees the whole mix of
+lengths at any time, however the input is sorted. Pieces are first put where they fit best,
 largest first; then a local search empties the emptiest sequences. It moves one or
 two pieces of such a sequence into a fuller one, for nothing or in exchange for one
 smaller piece, whenever that raises the sum of squared fills. Sequences that are
@@ -152,8 +153,12 @@ def _numbered(batches: Iterator[pa.RecordBatch], vocabulary: BytePairs, length:
         yield part
 
 
-def _texts(documents: DataFrame) -> DataFrame:
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+def _mixed(documents: DataFrame) -> DataFrame:
+    """doc_id and text in an order that has nothing to do with the input's, the same each time."""
+    # The text counts, too: rows without an id must not all go to one task.
+    place = F.xxhash64("doc_id", "text")
+    return (documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+            .repartition(place).sortWithinPartitions(place))
 
 
 def _vocabulary(documents: DataFrame, path: str | None):
@@ -178,7 +183,7 @@ def packed_sequences(documents: DataFrame, vocabulary: str | None = None, length
                 "doc_ids": pa.array([[x[0] for x in one] for _, one in part], pa.list_(pa.int64())),
                 "lengths": pa.array([[len(x[3]) for x in one] for _, one in part], pa.list_(pa.int32()))})
 
-    return _texts(documents).mapInArrow(pack, "sequence_id long, ids array<int>, doc_ids array<long>, lengths array<int>")
+    return _mixed(documents).mapInArrow(pack, "sequence_id long, ids array<int>, doc_ids array<long>, lengths array<int>")
 
 
 def packing_plan(documents: DataFrame, vocabulary: str | None = None, length: int = LENGTH) -> DataFrame:
@@ -197,5 +202,5 @@ def packing_plan(documents: DataFrame, vocabulary: str | None = None, length: in
             yield pa.record_batch([pa.array(x, pa.int32() if name == "piece" else pa.int64()) for name, x in zip(names, zip(*rows, strict=True), strict=True)],
                                   names)
 
-    return _texts(documents).mapInArrow(
+    return _mixed(documents).mapInArrow(
         plan, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")

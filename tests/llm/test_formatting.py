@@ -96,6 +96,15 @@ def test_exchanges_empty_a_bin():
     assert len(np.unique(bins)) == 2
 
 
+def test_lengths_that_fit_together_meet(spark, vocabulary):
+    """All documents of about 600 tokens stand before those of about 400, in partitions of their own."""
+    texts = ["a" + " a" * 598] * 5000 + ["a" + " a" * 398] * 5000
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(2)
+    plan = packing.packing_plan(documents, vocabulary)
+    assert {row.length for row in plan.select("length").distinct().collect()} == {400, 600}
+    assert plan.select("sequence_id").distinct().count() <= 1.05 * 5000
+
+
 def test_packing_wastes_little(spark, vocabulary):
     documents = spark.createDataFrame([(i, prose(i, 20 + i % 400)) for i in range(1500)], "doc_id long, text string").coalesce(1)
     plan = packing.packing_plan(documents, vocabulary)

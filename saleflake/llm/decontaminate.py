@@ -1,9 +1,12 @@
 """Find and cut passages of evaluation sets in training documents.
 
 A test phrase is ``WINDOW`` consecutive words of an item (all its words, if it has
-fewer). Each task indexes its own block of documents with an FM-index and searches
-all phrases in it backwards. Words that no phrase has cannot be part of a match, so
-only runs of known words enter the index; the result is the same.
+fewer). Spark collects the distinct phrases with their items and splits them into parts
+by their hash. Each task looks up its documents' word runs in one part after another,
+then indexes each block that shares any with an FM-index and searches the phrases of
+all parts in it backwards. So neither a task nor the driver holds more than one part.
+Words that no phrase has cannot be part of a match, so only runs of known words enter
+the index; the result is the same.
 """
 
 from __future__ import annotations
@@ -14,16 +17,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleflake.llm.phrase_index import PhraseIndex
+from saleflake.llm.tables import stored
 from saleflake.llm.words import LETTERS_AND_DIGITS, TextBlock, blocks, covered
 
 WINDOW = 10
-# Every task holds the phrases of the whole evaluation set. Larger sets are searched in several runs.
-MAX_ITEM_BYTES = 64 << 20
+# Pairs of a phrase and an item in one part, about.
+PART_PHRASES = 500_000
 SHARD_BYTES = 2 << 20
+# Text that is looked up in a part before the next part is read.
+HELD_BYTES = 16 << 20
 
 
 @dataclass
@@ -31,29 +38,59 @@ class Phrases:
     """Word hashes in order, and per phrase length the phrases as word numbers with the items that have them."""
 
     words: np.ndarray
-    by_length: list[tuple[np.ndarray, list[np.ndarray]]]
-    items: list[str]
+    by_length: list[tuple[np.ndarray, list[list[str]]]]
 
 
-def phrases_of(items: DataFrame) -> Phrases:
-    """The distinct test phrases of ``items`` (item_id, text). Items without an id or words are ignored."""
-    items = items.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text")) \
+def _item_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(key, words, item_id) of every test phrase: its hash, and those of its words."""
+    for batch in blocks(batches):
+        block = TextBlock(batch.column("text"), LETTERS_AND_DIGITS, lower=True)
+        for size in np.unique(np.minimum(block.counts, WINDOW)).tolist():
+            if size:
+                at, keys = block.windows(size)
+                own = np.minimum(block.counts, WINDOW)[block.text_of[at]] == size
+                at, keys = at[own], keys[own]
+                words = block.hashes[at[:, None] + np.arange(size)].view(np.int64)
+                yield pa.record_batch({
+                    "key": pa.array(keys.view(np.int64)),
+                    "words": pa.ListArray.from_arrays(np.arange(len(at) + 1, dtype=np.int32) * size, pa.array(words.ravel())),
+                    "item_id": batch.column("item_id").take(pa.array(block.text_of[at]))})
+
+
+def phrases_of(items: DataFrame) -> tuple[list[Broadcast], list[int]]:
+    """The distinct test phrases of ``items`` (item_id, text) in parts by ascending key, and their lengths.
+
+    Items without an id or words are ignored.
+    """
+    spark = items.sparkSession
+    phrases = stored(
+        items.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
         .where("item_id is not null and text is not null")
-    size = items.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    if size > MAX_ITEM_BYTES:
-        raise ValueError(f"the items have {size} bytes of text; search them in parts of at most {MAX_ITEM_BYTES}")
-    rows = sorted(map(tuple, items.collect()))
-    names = sorted({name for name, _ in rows})
-    block = TextBlock(pa.array([text for _, text in rows], pa.string()), LETTERS_AND_DIGITS, lower=True)
-    words, numbers = np.unique(block.hashes, return_inverse=True)
-    found: dict[int, dict[tuple, set[int]]] = {}
-    for row, (name, _) in enumerate(rows):
-        own = numbers[block.first[row]:block.first[row + 1]] + 1
-        length = min(WINDOW, len(own))
-        for start in range(len(own) - length + 1 if length else 0):
-            found.setdefault(length, {}).setdefault(tuple(own[start:start + length]), set()).add(names.index(name))
-    return Phrases(words, [(np.array(list(one), dtype=np.int64), [np.array(sorted(x)) for x in one.values()])
-                           for one in found.values()], names)
+        .mapInArrow(_item_phrases, "key long, words array<long>, item_id string")
+        .groupBy("key").agg(F.first("words").alias("words"), F.collect_set("item_id").alias("items")), "phrases")
+    sizes = {row["size"]: row["pairs"] for row in
+             phrases.groupBy(F.size("words").alias("size")).agg(F.sum(F.size("items")).alias("pairs")).collect()}
+    count = -(-sum(sizes.values()) // PART_PHRASES)
+    parts = []
+    for part in range(count):
+        rows = phrases.where(F.expr(f"shiftright(shiftrightunsigned(key, 32) * {count}L, 32) = {part}")).toArrow()
+        if len(rows):
+            order = np.argsort(rows.column("key").to_numpy().view(np.uint64))
+            parts.append(spark.sparkContext.broadcast(rows.take(pa.array(order)).combine_chunks()))
+    return parts, sorted(sizes)
+
+
+def _joined(found: list[pa.Table]) -> Phrases:
+    """The phrases of several tables, ready to be searched."""
+    by_length: dict[int, tuple[list, list]] = {}
+    for table in found:
+        for words, items in zip(table.column("words").to_pylist(), table.column("items").to_pylist(), strict=True):
+            own = by_length.setdefault(len(words), ([], []))
+            own[0].append(words)
+            own[1].append(items)
+    tables = [(np.array(words, dtype=np.int64).view(np.uint64), items) for words, items in by_length.values()]
+    known = np.unique(np.concatenate([words.ravel() for words, _ in tables]))
+    return Phrases(known, [(np.searchsorted(known, words) + 1, items) for words, items in tables])
 
 
 def _matches(block: TextBlock, phrases: Phrases) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,19 +119,53 @@ def _matches(block: TextBlock, phrases: Phrases) -> tuple[np.ndarray, np.ndarray
     return np.concatenate(starts), np.concatenate(stops), np.concatenate(texts_items)
 
 
-def _searched(batches: Iterator[pa.RecordBatch], phrases: Phrases):
+def _run_keys(batch: pa.RecordBatch, sizes: list[int]) -> np.ndarray:
+    """The sorted hashes of all word runs that are as long as some phrase."""
+    block = TextBlock(batch.column("text"), LETTERS_AND_DIGITS, lower=True)
+    return np.sort(np.concatenate([block.windows(size)[1] for size in sizes]))
+
+
+def _shared_phrases(held: list[pa.RecordBatch], parts: list[Broadcast], sizes: list[int]) -> list[list[pa.Table]]:
+    """Per block the phrases that it has, from all parts."""
+    found: list[list[pa.Table]] = [[] for _ in held]
+    runs = [_run_keys(batch, sizes) for batch in held] if parts else []
+    for part in parts:
+        phrases = part.value
+        keys = phrases.column("key").to_numpy().view(np.uint64)
+        for own, tables in zip(runs, found, strict=True):
+            near = own[np.searchsorted(own, keys[0]):np.searchsorted(own, keys[-1], side="right")]
+            place = np.searchsorted(keys, near)
+            if len(rows := np.unique(place[keys[place] == near])):
+                tables.append(phrases.take(pa.array(rows)))
+        if len(parts) > 1 and getattr(part, "_path", None):
+            del part._value  # it is read from the executor's disk again
+    return found
+
+
+def _searched(batches: Iterator[pa.RecordBatch], parts: list[Broadcast], sizes: list[int]):
     """Per block: its rows, its words, which words are hit, and the items found per text."""
+    def search(held: list[pa.RecordBatch]):
+        for batch, found in zip(held, _shared_phrases(held, parts, sizes), strict=True):
+            block = TextBlock(batch.column("text"), LETTERS_AND_DIGITS, lower=True)
+            items: dict[int, set[str]] = {}
+            hit = np.zeros(len(block.starts), dtype=bool)
+            if found:
+                phrases = _joined(found)
+                starts, stops, which = _matches(block, phrases)
+                hit = covered(starts, stops, len(block.starts))
+                for text, one in np.unique(np.stack([block.text_of[starts], which]), axis=1).T:
+                    phrase, number = divmod(int(one), len(phrases.by_length))
+                    items.setdefault(int(text), set()).update(phrases.by_length[number][1][phrase])
+            yield batch, block, hit, items
+
+    held, size = [], 0
     for batch in blocks(batches, limit=SHARD_BYTES):
-        block = TextBlock(batch.column("text"), LETTERS_AND_DIGITS, lower=True)
-        items: dict[int, set[int]] = {}
-        hit = np.zeros(len(block.starts), dtype=bool)
-        if phrases.by_length and len(block.starts):
-            starts, stops, which = _matches(block, phrases)
-            hit = covered(starts, stops, len(block.starts))
-            for text, one in np.unique(np.stack([block.text_of[starts], which]), axis=1).T:
-                phrase, number = divmod(int(one), len(phrases.by_length))
-                items.setdefault(int(text), set()).update(phrases.by_length[number][1][phrase].tolist())
-        yield batch, block, hit, items
+        held.append(batch)
+        size += batch.column("text").nbytes
+        if size >= HELD_BYTES or len(parts) < 2:
+            yield from search(held)
+            held, size = [], 0
+    yield from search(held)
 
 
 def _texts(documents: DataFrame) -> DataFrame:
@@ -109,12 +180,11 @@ def contamination(documents: DataFrame, items: DataFrame) -> DataFrame:
     phrase. ``n_items`` counts the items that have an occurring phrase. Null texts
     have no words. Without items nothing is contaminated.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(phrases_of(items))
+    parts, sizes = phrases_of(items)
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        phrases = shared.value
-        for batch, block, hit, found in _searched(batches, phrases):
-            names = [",".join(sorted(phrases.items[i] for i in found.get(text, ()))) for text in range(len(block))]
+        for batch, block, hit, found in _searched(batches, parts, sizes):
+            names = [",".join(sorted(found.get(text, ()))) for text in range(len(block))]
             hits = np.diff(np.concatenate([[0], np.cumsum(hit)])[block.first])
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"), "n_words": pa.array(block.counts, pa.int64()), "n_hit": pa.array(hits, pa.int64()),
@@ -133,10 +203,10 @@ def without_test_passages(documents: DataFrame, items: DataFrame) -> DataFrame:
     its first word to the last byte of its last. Other columns pass through;
     documents of which no word is left go. Null texts stay.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(phrases_of(items))
+    parts, sizes = phrases_of(items)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, block, hit, _ in _searched(batches, shared.value):
+        for batch, block, hit, _ in _searched(batches, parts, sizes):
             texts = batch.column("text").to_pylist()
             keep = np.ones(len(texts), dtype=bool)
             edges = np.diff(np.concatenate([[0], hit.astype(np.int8), [0]]))
@@ -147,11 +217,11 @@ def without_test_passages(documents: DataFrame, items: DataFrame) -> DataFrame:
                 spans.setdefault(int(block.text_of[start]), []).append((int(block.starts[start]), int(block.ends[end - 1])))
             hits = np.diff(np.concatenate([[0], np.cumsum(hit)])[block.first])
             for text, own in spans.items():
-                base, raw, parts, last = int(block.offsets[text]), texts[text].encode(), [], 0
+                base, raw, stay, last = int(block.offsets[text]), texts[text].encode(), [], 0
                 for start, end in own:
-                    parts.append(raw[last:start - base])
+                    stay.append(raw[last:start - base])
                     last = end - base
-                texts[text] = b"".join([*parts, raw[last:]]).decode()
+                texts[text] = b"".join([*stay, raw[last:]]).decode()
                 keep[text] = hits[text] < block.counts[text]
             column = batch.schema.get_field_index("text")
             yield batch.set_column(column, batch.schema.field(column), pa.array(texts, batch.schema.field(column).type)) \

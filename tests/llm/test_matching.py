@@ -147,6 +147,15 @@ def test_contamination_of_odd_rows(odd_documents, odd_texts, items, no_documents
     assert decontaminate.contamination(no_documents, items).count() == 0
 
 
+def test_phrases_in_parts_give_the_whole_result(odd_documents, items, monkeypatch):
+    at_once = sorted(map(str, decontaminate.contamination(odd_documents, items).collect()))
+    cut_at_once = sorted(map(str, decontaminate.without_test_passages(odd_documents, items).collect()))
+    monkeypatch.setattr(decontaminate, "PART_PHRASES", 4)
+    assert len(decontaminate.phrases_of(items)[0]) > 3
+    assert sorted(map(str, decontaminate.contamination(odd_documents, items).collect())) == at_once
+    assert sorted(map(str, decontaminate.without_test_passages(odd_documents, items).collect())) == cut_at_once
+
+
 def test_without_items_nothing_is_contaminated(odd_documents, items):
     assert decontaminate.contamination(odd_documents, items.limit(0)).where("contaminated").count() == 0
 

@@ -20,8 +20,6 @@ from saleflake.llm.words import TextBlock, blocks, covered, mix
 REPEAT_WINDOW = 8
 GRAM = 4
 BUCKETS = 1 << 16
-# Trusted texts that are counted, about. The corpus is counted whole.
-TRUSTED_SAMPLE = 20_000
 LEAST_RATIO = -0.5
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -82,36 +80,32 @@ def _gram_ends(block: TextBlock, grams: np.ndarray) -> np.ndarray:
     return inside
 
 
+def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(bucket, times) over all texts of a task."""
+    counts = np.zeros(BUCKETS, dtype=np.int64)
+    for batch in blocks(batches):
+        block = TextBlock(batch.column("text"))
+        grams, _ = _grams(block)
+        counts += np.bincount(grams[_gram_ends(block, grams)], minlength=BUCKETS)
+    full = np.flatnonzero(counts)
+    yield pa.record_batch({"bucket": pa.array(full, pa.int32()), "times": pa.array(counts[full])})
+
+
+def _total_grams(texts: DataFrame) -> np.ndarray:
+    totals = np.zeros(BUCKETS)
+    for bucket, times in texts.select("text").mapInArrow(_gram_counts, "bucket int, times long").groupBy("bucket").agg(F.sum("times")).collect():
+        totals[bucket] = times
+    return totals
+
+
 def gram_log_ratios(documents: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Per bucket, the log of its share in trusted texts over its share in all documents, each smoothed.
 
-    ``trusted`` has the doc_id of texts that are known to be good.
+    ``trusted`` has the doc_id of texts that are known to be good. All of them count.
     """
-    trusted = trusted.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    share = TRUSTED_SAMPLE / max(1, trusted.count())
-    # At most about TRUSTED_SAMPLE ids.
-    picked = trusted.where(F.pmod(F.xxhash64("doc_id", F.lit("trusted")), F.lit(1 << 20)) < share * (1 << 20)).withColumn("trusted", F.lit(True))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        corpus, good = np.zeros(BUCKETS), np.zeros(BUCKETS)
-        for batch in blocks(batches):
-            block = TextBlock(batch.column("text"))
-            grams, _ = _grams(block)
-            inside = _gram_ends(block, grams)
-            corpus += np.bincount(grams[inside], minlength=BUCKETS)
-            mine = np.repeat(batch.column("trusted").to_numpy(zero_copy_only=False), np.diff(block.offsets))[:len(grams)]
-            good += np.bincount(grams[inside & mine], minlength=BUCKETS)
-        full = np.flatnonzero(corpus)
-        yield pa.record_batch({"bucket": pa.array(full, pa.int32()), "corpus": pa.array(corpus[full].astype(np.int64)),
-                               "good": pa.array(good[full].astype(np.int64))})
-
-    rows = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-            .join(F.broadcast(picked), "doc_id", "left").select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
-            .mapInArrow(count, "bucket int, corpus long, good long")
-            .groupBy("bucket").agg(F.sum("corpus"), F.sum("good")).collect())
-    corpus, good = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    for bucket, in_corpus, in_good in rows:
-        corpus[bucket], good[bucket] = in_corpus, in_good
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    corpus = _total_grams(texts)
+    good = _total_grams(texts.join(trusted.select(F.col("doc_id").cast("long").alias("doc_id")), "doc_id", "semi"))
     if not good.any():
         return np.zeros(BUCKETS)
     # The corpus is the prior of the trusted counts, so what neither has is neutral.

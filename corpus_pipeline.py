@@ -29,8 +29,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return without_near_duplicates(docs)
+    """One document of each group of near duplicates, which share at least 80 percent of their word runs."""
+    return without_near_duplicates(docs, similarity=80)
 
 
 def cut_test_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

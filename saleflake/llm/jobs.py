@@ -76,7 +76,7 @@ def toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of near-duplicate documents, and the one document of each group that stays."""
-    return near.near_duplicates(table(spark, source_dir, "documents"))
+    return near.near_duplicates(table(spark, source_dir, "documents"), similarity=85)
 
 
 def quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:

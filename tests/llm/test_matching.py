@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from conftest import prose
 from saleflake.llm import decontaminate, near_duplicates, repeated_passages
 from saleflake.llm.components import connected
@@ -60,6 +61,16 @@ def test_near_copies_of_one_base_link_as_brute_force_says(spark):
     assert len(set(got.values())) > 3
 
 
+def test_similarity_decides_what_is_a_near_duplicate(spark):
+    """Four changed words in 200 leave about 81 percent of the shingles in common."""
+    words = [f"w{i}" for i in range(200)]
+    changed = [f"x{i}" if i in (20, 60, 100, 140) else word for i, word in enumerate(words)]
+    documents = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert near_duplicates.without_near_duplicates(documents).count() == 2
+    assert [row.doc_id for row in corpus_pipeline.drop_near_duplicates(spark, documents, "").collect()] == [1]
+    assert near_duplicates.least_matches(85) == 16 and near_duplicates.least_matches(80) < 16
+
+
 def test_one_document_of_each_group_stays(odd_documents, no_documents):
     kept = near_duplicates.without_near_duplicates(odd_documents)
     assert kept.columns == odd_documents.columns

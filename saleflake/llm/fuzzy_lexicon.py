@@ -14,8 +14,9 @@ import numpy as np
 from saleflake.llm.words import TextBlock
 
 EXACT, MISSPELLED = 1, 2
-# Shorter terms (in UTF-8 bytes) match exactly only: too many other words are one edit away.
+# Shorter terms (in UTF-8 bytes, and in characters) match exactly only: too many other words are one edit away.
 FUZZY_LENGTH = 5
+FUZZY_CHARACTERS = 4
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ def compile_lexicon(terms: list[Term]) -> WordAutomaton:
                 children[node][byte] = len(children)
                 children.append({})
             node = children[node][byte]
-        final[node] = (term.open or final.get(node, (False,))[0], len(raw) >= FUZZY_LENGTH)
+        final[node] = (term.open or final.get(node, (False,))[0], len(raw) >= FUZZY_LENGTH and len(term.text) >= FUZZY_CHARACTERS)
     alphabet = sorted({byte for one in children for byte in one})
     classes = np.zeros(256, dtype=np.int64)
     classes[alphabet] = np.arange(1, len(alphabet) + 1)

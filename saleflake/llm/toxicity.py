@@ -25,6 +25,8 @@ from saleflake.llm.words import LETTERS_AND_DIGITS, TextBlock, blocks, mix
 SAMPLE = 4000
 LEXICON = 400
 STEM_LENGTHS = range(4, 9)
+# Words that are too short for a stem can be terms from this length on, as exact whole words.
+SHORTEST = 2
 # A term must be this many times as frequent in toxic documents as in others, and so
 # unevenly spread that chance would do it about once in exp(LEAST_EVIDENCE) terms.
 LEAST_LIFT = 20
@@ -88,7 +90,7 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own, base = slice(block.first[text], block.first[text + 1]), block.offsets[text]
             spans = zip(block.starts[own][plain[own]] - base, block.ends[own][plain[own]] - base, strict=True)
             words = {raw[a:b].decode("utf-8", "replace") for a, b in spans}
-            counts.update((word, False, toxic) for word in words if len(word) >= STEM_LENGTHS[0])
+            counts.update((word, False, toxic) for word in words if len(word) >= SHORTEST)
             counts.update({(word[:size], True, toxic) for word in words for size in STEM_LENGTHS if size <= len(word)})
     keys = list(counts)
     yield pa.record_batch({
@@ -121,7 +123,8 @@ def _lexicon(sample: DataFrame) -> list[Term]:
             continue
         longer = [x for x in stems if x.startswith(stem) and stems[x] >= 0.97 * stems[stem]]
         terms[max(longer, key=lambda x: (len(x), x))] = True
-    return [Term(text, opened) for text, opened in terms.items()]
+    short = [word for word in words if len(word) < STEM_LENGTHS[0]][:LEXICON]
+    return [Term(text, opened) for text, opened in terms.items()] + [Term(word) for word in short]
 
 
 def _quoted(block: TextBlock, words: np.ndarray) -> np.ndarray:

@@ -105,7 +105,9 @@ def gram_log_ratios(documents: DataFrame, trusted: DataFrame) -> np.ndarray:
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     corpus = _total_grams(texts)
-    good = _total_grams(texts.join(trusted.select(F.col("doc_id").cast("long").alias("doc_id")), "doc_id", "semi"))
+    # A merge join at every size: how many texts are trusted says nothing about how many executors can hold the ids.
+    ids = trusted.select(F.col("doc_id").cast("long").alias("doc_id")).hint("merge")
+    good = _total_grams(texts.join(ids, "doc_id", "semi"))
     if not good.any():
         return np.zeros(BUCKETS)
     # The corpus is the prior of the trusted counts, so what neither has is neutral.

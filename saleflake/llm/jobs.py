@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from saleflake.llm import (
     decontaminate, graded_quality as grading, near_duplicates as near, packing, quality_rules as rules,
-    repeated_passages as passages, secret_scan, toxicity as toxic, url_rules,
+    repeated_bytes as byte_repeats, repeated_passages as passages, secret_scan, toxicity as toxic, url_rules,
 )
 
 # A document with at least this score counts as toxic.
@@ -60,6 +60,11 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     return passages.repeated_passages(table(spark, source_dir, "documents"))
 
 
+def repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many bytes of each document repeat earlier strings of 100 bytes, and a digest of the rest."""
+    return byte_repeats.repeated_bytes(table(spark, source_dir, "documents"))
+
+
 def graded_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expected quality grade of every document, and whether it is likely good enough to train on."""
     documents, labels = table(spark, source_dir, "documents"), table(spark, source_dir, "labels")

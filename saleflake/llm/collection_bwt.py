@@ -13,6 +13,8 @@ import numpy as np
 
 # The transform is counted through in strides of this many symbols.
 STRIDE = 128
+# Row i marks the first i symbols of a stride, a bit for each.
+_AHEAD = np.packbits(np.tri(STRIDE, STRIDE, -1, dtype=bool), axis=1).view(np.uint64)
 
 
 def _symbols_before(bwt: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -21,14 +23,14 @@ def _symbols_before(bwt: np.ndarray, places: np.ndarray) -> np.ndarray:
     padded = np.zeros(strides * STRIDE, np.uint8)
     padded[:len(bwt)] = bwt
     rows = padded.reshape(strides, STRIDE)
-    cells = (np.arange(strides, dtype=np.int32) * kinds)[:, None] + rows
+    cells = (np.arange(strides) * kinds)[:, None] + rows
     counts = np.bincount(cells.ravel(), minlength=strides * kinds).reshape(strides, kinds)
     counts[:, 0] = 0
     total = counts.sum(axis=0)
     ahead = np.cumsum(counts, axis=0) - counts
     symbol, stride = bwt[places], places // STRIDE
-    same = (rows[stride] == symbol[:, None]) & (np.arange(STRIDE) < (places % STRIDE)[:, None])
-    return (np.cumsum(total) - total)[symbol] + ahead[stride, symbol] + np.count_nonzero(same, axis=1)
+    same = np.packbits(rows[stride] == symbol[:, None], axis=1).view(np.uint64) & _AHEAD[places % STRIDE]
+    return (np.cumsum(total) - total)[symbol] + ahead[stride, symbol] + np.bitwise_count(same).sum(axis=1, dtype=np.int64)
 
 
 def _transform(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

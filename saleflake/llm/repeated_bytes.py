@@ -7,8 +7,8 @@ the ``GRAM`` bytes in it that have the smallest hash. Equal stretches choose equ
 bytes. Neighbours mostly choose the same ones and travel as one piece.
 
 Pieces whose chosen bytes occur only once in the corpus cannot repeat and stay at home. Of equal
-pieces in one group of documents only the first is sent: all later ones repeat it anyway. Where
-very many pieces share their chosen bytes, as around a common line, each stretch travels alone,
+pieces only the first counts: all later ones repeat it anyway. The transform then finds what
+pieces have in common that are not equal, such as the surroundings of an edit. Where very many pieces share their chosen bytes, as around a common line, each stretch travels alone,
 dealt out by its whole content, so they spread over all tasks.
 """
 
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from saleflake.llm.collection_bwt import stretch_classes
 from saleflake.llm.exchange import Distinct, answered, column, dealt, packed, received
-from saleflake.llm.words import TextBlock, blocks, mix
+from saleflake.llm.words import TextBlock, blocks, byte_class, mix
 
 SIZE = 100
 GRAM = 40
@@ -38,14 +38,13 @@ NO_ID = (1 << 63) - 1
 
 _ONCE, _REPEATED, _COMMON = 0, 1, 2
 _KEYS = "bucket int, part int, keys binary"
-_PIECES = "bucket int, part int, keys binary, docs binary, starts binary, lengths binary, bytes binary"
+_PIECES = "bucket int, part int, keys binary, contents binary, docs binary, places binary, lengths binary, bytes binary"
 _ANSWERS = "part int, step int, bucket int, answers binary"
 
 
-def _hashes(block: TextBlock, size: int) -> np.ndarray:
-    """A hash of the ``size`` bytes from each byte on."""
-    starts = np.arange(max(0, len(block.data) - size + 1))
-    return block.hash_spans(starts, starts + size)
+def _block(texts: pa.Array) -> TextBlock:
+    """The bytes of some texts; their words do not matter here."""
+    return TextBlock(texts, byte_class())
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -58,52 +57,49 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 class _Pieces:
-    """The pieces of a block: runs of neighbouring stretches that chose the same bytes."""
+    """The pieces of some texts: runs of neighbouring stretches that chose the same bytes."""
 
-    def __init__(self, block: TextBlock):
-        self.block = block
-        grams = _hashes(block, GRAM)
-        length = np.diff(block.offsets)
-        inside = np.arange(len(block.data)) < np.repeat(block.offsets[1:] - SIZE + 1, length)
+    def __init__(self, texts: pa.Array):
+        block = _block(texts)
+        grams = block.hash_every(GRAM)
+        inside = np.arange(len(block.data)) < np.repeat(block.offsets[1:] - SIZE + 1, np.diff(block.offsets))
         at = np.flatnonzero(inside)
+        chosen = np.zeros(0, np.int64)
         if len(at):
             # Of equal hashes the first counts, so the choice depends on a stretch's content alone.
-            chosen = _least((grams & ~np.uint64(0xFFFFFFFF)) | np.arange(len(grams), dtype=np.uint64), SIZE - GRAM + 1)[at]
-            chosen = (chosen & np.uint64(0xFFFFFFFF)).astype(np.int64)
-            begins = np.flatnonzero(np.concatenate([[True], (chosen[1:] != chosen[:-1]) | (at[1:] != at[:-1] + 1)]))
-            self.starts = at[begins]
-            self.counts = np.diff(np.append(begins, len(at)))
-            self.keys = grams[chosen[begins]]
-        else:
-            self.starts = self.counts = np.zeros(0, np.int64)
-            self.keys = np.zeros(0, np.uint64)
-
-    def repeated(self, answers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, number of stretches and destination of the pieces to compare; common ones in single stretches."""
+            least = _least((grams & ~np.uint64(0xFFFFFFFF)) | np.arange(len(grams), dtype=np.uint64), SIZE - GRAM + 1)[at]
+            chosen = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        begins = np.flatnonzero(np.diff(chosen, prepend=-1) | (np.diff(at, prepend=-1) != 1))
+        self.texts, self.size = texts, len(block.data)
+        self.starts, self.counts, self.keys = at[begins], np.diff(np.append(begins, len(at))), grams[chosen[begins]]
+        self.contents = block.hash_spans(self.starts, self.starts + self.counts + SIZE - 1)
+        self.text_of = np.searchsorted(block.offsets, self.starts, side="right") - 1
+
+    def select(self, answers: np.ndarray) -> None:
+        """Keep the pieces to compare; common ones as single stretches, each with a key of its own."""
         kept = np.flatnonzero(answers != _ONCE)
         common = answers[kept] == _COMMON
         times = np.where(common, self.counts[kept], 1)
         steps = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-        starts, alone = np.repeat(self.starts[kept], times) + steps, np.repeat(common, times)
-        keys = np.repeat(self.keys[kept], times)
-        keys[alone] = self.block.hash_spans(starts[alone], starts[alone] + SIZE)
-        return starts, np.where(alone, 1, np.repeat(self.counts[kept], times)), keys
+        alone, kept = np.repeat(common, times), np.repeat(kept, times)
+        self.starts, self.text_of, self.keys, self.contents = self.starts[kept] + steps, self.text_of[kept], self.keys[kept], self.contents[kept]
+        self.counts = np.where(alone, 1, self.counts[kept])
+        if alone.any():
+            self.keys[alone] = _block(self.texts).hash_spans(self.starts[alone], self.starts[alone] + SIZE)
+            self.contents[alone] = self.keys[alone]
 
 
 class _Group:
-    """The documents of one group in a fixed order."""
+    """The documents of one group in a fixed order, and their pieces."""
 
     def __init__(self, documents: pa.Table):
         documents = documents.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.batches = list(blocks(documents.combine_chunks().to_batches()))
+        self.pieces = [_Pieces(batch.column("text")) for batch in self.batches]
+        self.marks = Distinct(self.joined("keys"))
 
-    def pieces(self) -> Iterator[tuple[pa.RecordBatch, _Pieces]]:
-        for batch in self.batches:
-            yield batch, _Pieces(TextBlock(batch.column("text")))
-
-    def marks(self) -> Distinct:
-        """The chosen bytes of all pieces."""
-        return Distinct(np.concatenate([np.zeros(0, np.uint64), *(pieces.keys for _, pieces in self.pieces())]))
+    def joined(self, name: str) -> np.ndarray:
+        return np.concatenate([getattr(one, name) for one in self.pieces])
 
 
 def _marks_sent(marks: Distinct) -> np.ndarray:
@@ -120,72 +116,72 @@ def _judge_marks(rows: pa.Table) -> pa.Table:
 
 
 class _Compared:
-    """The pieces that a group has compared, in order; equal ones are sent once."""
+    """The pieces that a group has compared, in order; of equal ones only the first is sent."""
 
     def __init__(self, group: _Group, answers: pa.Table, buckets: int):
-        marks = group.marks()
-        verdicts = received(answers, 1, _marks_sent(marks), buckets)[marks.which]
-        self.places, docs, contents, keys, self.data, seen, before = [], [], [], [], [], 0, 0
-        for batch, pieces in group.pieces():
-            starts, counts, own = pieces.repeated(verdicts[seen:seen + len(pieces.keys)])
-            seen += len(pieces.keys)
-            self.places.append((starts, counts))
-            text = np.searchsorted(pieces.block.offsets, starts, side="right") - 1
-            docs.append(batch.column("doc_id").to_numpy()[text])
-            contents.append(pieces.block.hash_spans(starts, starts + counts + SIZE - 1))
-            keys.append(own)
-            before += len(pieces.block.data)
-        self.docs, self.keys = np.concatenate(docs), np.concatenate(keys)
-        self.distinct = Distinct(np.concatenate(contents))
-        self.counts = np.concatenate([counts for _, counts in self.places])
-        # Pieces go out in the order in which they stand in the group.
-        self.sent = np.sort(self.distinct.first)
-        self.group = group
-
-    def bytes_of_sent(self) -> tuple[np.ndarray, np.ndarray]:
-        """Places of the sent pieces in the group's text, and their bytes as an array of byte strings."""
-        out, places, seen, before = [], [], 0, 0
-        for batch, (starts, counts) in zip(self.group.batches, self.places, strict=True):
-            low, high = np.searchsorted(self.sent, [seen, seen + len(starts)])
+        verdicts = received(answers, 1, _marks_sent(group.marks), buckets)[group.marks.which]
+        seen, before, docs, places = 0, 0, [], []
+        for batch, pieces in zip(group.batches, group.pieces, strict=True):
+            count = len(pieces.keys)
+            pieces.select(verdicts[seen:seen + count])
+            docs.append(batch.column("doc_id").to_numpy()[pieces.text_of])
+            places.append(pieces.starts + before)
+            seen, before = seen + count, before + pieces.size
+        self.pieces, self.counts = group.pieces, group.joined("counts")
+        self.sent = np.sort(Distinct(group.joined("contents")).first)
+        self.docs, self.places = np.concatenate(docs)[self.sent], np.concatenate(places)[self.sent]
+        self.keys, self.contents = group.joined("keys")[self.sent], group.joined("contents")[self.sent]
+
+    def texts(self) -> np.ndarray:
+        """The sent pieces as an array of byte strings."""
+        out, seen = [], 0
+        for pieces in self.pieces:
+            low, high = np.searchsorted(self.sent, [seen, seen + len(pieces.starts)])
             mine = self.sent[low:high] - seen
-            data = TextBlock(batch.column("text")).data.tobytes()
-            out += [data[a:b] for a, b in zip(starts[mine].tolist(), (starts[mine] + counts[mine] + SIZE - 1).tolist(), strict=True)]
-            places.append(starts[mine] + before)
-            seen, before = seen + len(starts), before + len(data)
+            data, ends = _block(pieces.texts).data.tobytes(), pieces.starts + pieces.counts + SIZE - 1
+            out += [data[a:b] for a, b in zip(pieces.starts[mine].tolist(), ends[mine].tolist(), strict=True)]
+            seen += len(pieces.starts)
         texts = np.empty(len(out), object)
         texts[:] = out
-        return np.concatenate(places), texts
+        return texts
 
 
 def _send_pieces(buckets: int, documents: pa.Table, answers: pa.Table) -> pa.Table:
-    schema = pa.schema([("bucket", pa.int32()), ("part", pa.int32()), *((x, pa.binary()) for x in ("keys", "docs", "starts", "lengths", "bytes"))])
+    names = ("keys", "contents", "docs", "places", "lengths", "bytes")
+    schema = pa.schema([("bucket", pa.int32()), ("part", pa.int32()), *((name, pa.binary()) for name in names)])
     if not len(documents):
         return schema.empty_table()
     compared = _Compared(_Group(documents), answers, buckets)
-    starts, texts = compared.bytes_of_sent()
-    keys = compared.keys[compared.sent]
-    rows = packed(documents.column("part")[0].as_py(), buckets, keys, docs=compared.docs[compared.sent], starts=starts,
-                  lengths=(compared.counts[compared.sent] + SIZE - 1).astype(np.uint8), numbers=np.arange(len(keys)))
+    rows = packed(documents.column("part")[0].as_py(), buckets, compared.keys, contents=compared.contents, docs=compared.docs,
+                  places=compared.places, lengths=(compared.counts[compared.sent] + SIZE - 1).astype(np.uint8),
+                  numbers=np.arange(len(compared.keys)))
+    texts = compared.texts()
     joined = [b"".join(texts[np.frombuffer(one, np.int64)]) for one in rows.column("numbers").to_pylist()]
     return rows.drop_columns("numbers").append_column("bytes", pa.array(joined, pa.binary())).cast(schema)
 
 
 def _judge_pieces(rows: pa.Table) -> pa.Table:
     """Per stretch of each piece, whether an equal one stands earlier in the corpus."""
-    docs, starts, lengths = column(rows, "docs", np.int64), column(rows, "starts", np.int64), column(rows, "lengths", np.uint8).astype(np.int64)
-    data, keys = column(rows, "bytes", np.uint8), column(rows, "keys", np.uint64)
+    lengths = column(rows, "lengths", np.uint8).astype(np.int64)
+    data, keys, contents = (column(rows, name, kind) for name, kind in (("bytes", np.uint8), ("keys", np.uint64), ("contents", np.uint64)))
     offsets, counts = np.concatenate([[0], np.cumsum(lengths)]), lengths - SIZE + 1
     first = np.cumsum(counts) - counts
-    earlier = np.zeros(counts.sum(), np.uint8)
-    # Equal stretches have equal keys, so a bucket can be sorted in parts.
-    part = mix(keys) % np.uint64(-(-len(data) // COLLECTION_BYTES) or 1)
-    order = np.lexsort((starts, docs, part))
-    for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+    # All of a copied piece stands earlier. What is left has to be compared only where pieces that differ chose the same bytes.
+    in_order = np.lexsort((column(rows, "places", np.int64), column(rows, "docs", np.int64)))
+    new_pieces = in_order[np.sort(Distinct(contents[in_order]).first)]
+    copied = np.ones(len(keys), bool)
+    copied[new_pieces] = False
+    earlier = np.repeat(copied, counts).astype(np.uint8)
+    chosen = Distinct(keys[new_pieces])
+    compared = new_pieces[chosen.counts[chosen.which] > 1]
+    # Equal stretches have equal keys, so the pieces can be sorted in parts.
+    part = mix(keys[compared]) % np.uint64(lengths[compared].sum() // COLLECTION_BYTES + 1)
+    order = np.argsort(part, kind="stable")
+    for own in np.split(compared[order], np.flatnonzero(np.diff(part[order])) + 1):
         if not len(own):
             continue
         inside = np.concatenate([[0], np.cumsum(lengths[own])])
-        texts = data[np.repeat(offsets[own] - inside[:-1], lengths[own]) + np.arange(inside[-1])]
-        classes = stretch_classes(texts, inside, SIZE)
+        classes = stretch_classes(data[np.repeat(offsets[own] - inside[:-1], lengths[own]) + np.arange(inside[-1])], inside, SIZE)
         # Stretches stand in the order of the corpus: of each class the first one is new.
         number = np.arange(len(classes))
         new = np.zeros(classes.max() + 1, np.int64)
@@ -200,8 +196,8 @@ def _judge_pieces(rows: pa.Table) -> pa.Table:
 
 def _earlier_stretches(compared: _Compared, answers: pa.Table, buckets: int) -> list[np.ndarray]:
     """First bytes of the stretches that stand earlier in the corpus, per block."""
-    keys, counts = compared.keys[compared.sent], compared.counts[compared.sent]
-    order, cuts = dealt(keys, buckets)
+    counts = compared.counts[compared.sent]
+    order, cuts = dealt(compared.keys, buckets)
     first = np.cumsum(counts) - counts
     new = np.zeros(counts.sum(), bool)
     for row in answers.to_pylist():
@@ -214,11 +210,13 @@ def _earlier_stretches(compared: _Compared, answers: pa.Table, buckets: int) ->
     sent_first = np.full(len(compared.counts), -1)
     sent_first[compared.sent] = first
     out, seen = [], 0
-    for starts, counts in compared.places:
-        at = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    for pieces in compared.pieces:
+        starts, counts = pieces.starts, pieces.counts
+        steps = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         source = np.repeat(sent_first[seen:seen + len(starts)], counts)
-        step = at - np.repeat(starts, counts)
-        out.append(at[(source < 0) | new[np.maximum(source, 0) + step]] if len(new) else at[source < 0])
+        repeats = source < 0
+        repeats[~repeats] = new[(source + steps)[~repeats]]
+        out.append((np.repeat(starts, counts) + steps)[repeats])
         seen += len(starts)
     return out
 
@@ -236,7 +234,7 @@ def _remove(buckets: int, finish: Callable, documents: pa.Table, answers: pa.Tab
         return finish(None, None, None)
     group = _Group(documents)
     earlier = _earlier_stretches(_Compared(group, answers, buckets), answers, buckets)
-    return pa.concat_tables([finish(batch, block := TextBlock(batch.column("text")), _gone(block, own))
+    return pa.concat_tables([finish(batch, block := _block(batch.column("text")), _gone(block, own))
                              for batch, own in zip(group.batches, earlier, strict=True)])
 
 
@@ -275,7 +273,7 @@ def _without_repeats(documents: DataFrame, finish: Callable, schema: str) -> Dat
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col("text").cast("string").alias("text"))
 
     def send_marks(group: pa.Table) -> pa.Table:
-        return packed(group.column("part")[0].as_py(), count, _marks_sent(_Group(group).marks()))
+        return packed(group.column("part")[0].as_py(), count, _marks_sent(_Group(group).marks))
 
     def send_pieces(group: pa.Table, answers: pa.Table) -> pa.Table:
         return _send_pieces(count, group, answers)

@@ -112,6 +112,12 @@ class TextBlock:
         unshift = _powers_of(pow(_BASE, -1, 1 << 64), len(self.data) + 1)
         return mix((self._sums[ends] - self._sums[starts]) * unshift[starts] + (ends - starts).astype(np.uint64))
 
+    def hash_every(self, size: int) -> np.ndarray:
+        """The hash of the ``size`` bytes from each byte on, as ``hash_spans`` gives it."""
+        count = max(0, len(self.data) - size + 1)
+        unshift = _powers_of(pow(_BASE, -1, 1 << 64), len(self.data) + 1)
+        return mix((self._sums[size:] - self._sums[:count]) * unshift[:count] + np.uint64(size)) if count else np.zeros(0, np.uint64)
+
     @cached_property
     def hashes(self) -> np.ndarray:
         """A hash per word."""

@@ -25,10 +25,19 @@ PARTITION_STRIDE = 4
 
 # A JSON string; unrolled and possessive, so that long texts do not recurse in the regex engine.
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-# From the end of the last match on: anything but numbers, then one number that a value ends with.
-_BARE_NUMBER = (r'(?s)\G([^"0-9\-]*+(?:' + _STRING + r'[^"0-9\-]*+)*+)'
+
+
+def _nested(depth: int) -> str:
+    """An object or array with others inside it, down to a depth."""
+    inner = "" if depth == 1 else "|" + _nested(depth - 1)
+    return r'[{\[][^"{}\[\]]*+(?:(?:' + _STRING + inner + r')[^"{}\[\]]*+)*+[}\]]'
+
+
+# From the end of the last match on: the opening brace, anything but numbers, then one number that a value
+# ends with. Numbers inside a value that is itself an object or array belong to that value's text.
+_BARE_NUMBER = (r'(?s)\G((?:^\s*+\{)?+[^"0-9\-{\[]*+(?:(?:' + _STRING + "|" + _nested(4) + r')[^"0-9\-{\[]*+)*+)'
                 r'(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+\-]?+[0-9]++)?+)(?=\s*+[,}\]])')
-_ARRAY = r"\[[^\[\]]*+\]"
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def arrival_seq(offset: Column, partition: Column, stride: int = PARTITION_STRIDE) -> Column:
@@ -40,15 +49,15 @@ def arrival_seq(offset: Column, partition: Column, stride: int = PARTITION_STRID
 
 
 def _payload_object(payload: Column) -> Column:
-    """The sale fields as text if the payload is exactly one JSON object, else NULL."""
+    """The sale fields as text if the payload is exactly one JSON object, else NULL.
+
+    The parser ignores what stands behind a value, so the payload is also read inside an array and
+    inside an object. Text behind it would have to go on as both, which no text can.
+    """
     quoted = F.regexp_replace(payload, _BARE_NUMBER, '$1"$2"')
-    # As the only element of an array, an object with anything behind it shows. A payload
-    # that closes this array itself has a bracket too many outside its strings.
-    outside = F.regexp_replace(payload, "(?s)" + _STRING, "")
-    for _ in range(3):
-        outside = F.regexp_replace(outside, _ARRAY, "")
-    found = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), T.ArrayType(SALE_TEXT_SCHEMA), {"mode": "PERMISSIVE"})
-    return F.when((F.size(found) == 1) & (F.locate("]", outside) == 0), F.get(found, F.lit(0)))
+    found = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), T.ArrayType(SALE_TEXT_SCHEMA), _STRICT)
+    ended = F.from_json(F.concat(F.lit('{"payload":'), payload, F.lit(',"end":1}')), "end int", _STRICT)
+    return F.when((F.size(found) == 1) & ended["end"].isNotNull(), F.get(found, F.lit(0)))
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:

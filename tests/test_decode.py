@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from decimal import Decimal
 
 from helpers import messages, record
@@ -87,3 +88,23 @@ def test_staged_plus_rejected_is_every_message_once(spark):
     rejected = {r["_seq"] for r in rejected_rows(decoded).collect()}
     assert not staged & rejected
     assert staged | rejected == {4 * i for i in range(len(payloads))}
+
+
+def test_only_exact_json_objects_are_staged(spark):
+    """Made-up payloads that lenient parsers accept, and objects that are odd but valid."""
+    valid = json.dumps(record())
+    refused = ["{'id': 1}", '{"product_name": NaN}', valid + "]", valid + "}", valid + ", " + valid, valid + '],["id"', valid + ', "end": 1}',
+               valid + valid, '{"id": 01}', '{"id": 1,}', "null", "[]"]
+    deep = "[" * 40 + "1" + "]" * 40
+    accepted = [f'{{"unknown": {deep}, "id": 7}}', '  {"id": 7}\n', '{"unknown": {"a": [{"b": {"c": "}]"}}]}, "id": 7}', '{"unknown": "]", "id": 7}']
+    rows = _decode(spark, refused + accepted)
+    assert all(rows[4 * i]["reason"] for i in range(len(refused)))
+    assert [(rows[4 * i]["reason"], rows[4 * i]["id"]) for i in range(len(refused), len(rows))] == [(None, 7)] * len(accepted)
+
+
+def test_numbers_inside_nested_values_stay_numbers(spark):
+    rows = _decode(spark, ['{"product_name": {"a": [2, {"b": 15}], "c": "7"}, "store_name": 1.50, "id": 3.0, "customer_postal_code": 01000e0}',
+                           '{"product_name": {"a": [2, {"b": 15}], "c": "7"}, "store_name": 1.50, "id": 3.0, "customer_postal_code": 1e3}'])
+    assert rows[0]["reason"]
+    assert (rows[4]["product_name"], rows[4]["store_name"], rows[4]["id"], rows[4]["customer_postal_code"]) == (
+        '{"a":[2,{"b":15}],"c":"7"}', "1.50", 3, "1e3")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from saleflake.operators import audit, quality
 from saleflake.operators.warehouse import DIMENSIONS, TABLES, load_batch
-from saleflake.plans import checks, forecast, growth, insights, publication
+from saleflake.plans import checks, forecast, growth, insights, publication, totals
 from saleflake.plans.reports import Warehouse, report, trend_from_monthly
 from saleflake.schemas import SALE_FIELD_NAMES
 from saleflake.session import new_folder
@@ -391,6 +391,11 @@ def live_sales_time_trends(spark: SparkSession, source_dir: str) -> DataFrame:
     return trend_from_monthly(streamed(spark, source_dir).store.read("monthly_sales"))
 
 
+def live_report_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sums behind all reports, kept by the message stream."""
+    return totals.report_totals(streamed(spark, source_dir).store.read("report_totals"))
+
+
 def report_publication(spark: SparkSession, source_dir: str) -> DataFrame:
     """The execution log after the stream: prior entries plus one publication at most."""
     return streamed(spark, source_dir).store.read_execution_log()

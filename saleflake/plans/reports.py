@@ -35,6 +35,7 @@ PLACEHOLDERS: dict[str, str] = {
     "products": "dim_products",
     "stores": "dim_stores",
     "suppliers": "dim_suppliers",
+    "totals": "report_totals",
 }
 
 
@@ -63,19 +64,25 @@ PER_STORE = """
 
 # Facts per (supplier, product) first: list prices are then joined once per
 # pair, and a supplier's mean price is weighted by the pair's sale count.
-PER_SUPPLIER = """
-  WITH pairs AS (
+PER_SUPPLIER_AND_PRODUCT = """
     SELECT supplier_id, product_id, SUM(total_price) AS rev, SUM(quantity) AS qty, COUNT(*) AS n
-    FROM {fact} GROUP BY supplier_id, product_id)
+    FROM {fact} GROUP BY supplier_id, product_id"""
+
+PER_SUPPLIER = f"""
+  WITH pairs AS ({PER_SUPPLIER_AND_PRODUCT})
   SELECT pairs.supplier_id,
          CAST(SUM(pairs.rev) AS DECIMAL(20,2)) AS rev, SUM(pairs.qty) AS qty, SUM(pairs.n) AS n,
          COUNT(*) AS product_count,
          SUM(p.price * pairs.n) AS price_sum,
          SUM(CASE WHEN p.price IS NOT NULL THEN pairs.n ELSE 0 END) AS priced,
          MIN(p.price) AS min_price, MAX(p.price) AS max_price
-  FROM pairs JOIN {products} p ON p.product_id = pairs.product_id
+  FROM pairs JOIN {{products}} p ON p.product_id = pairs.product_id
   GROUP BY pairs.supplier_id"""
 
+SUPPLIER_SALES = """
+  SELECT supplier_id, SUM(total_price) AS rev, SUM(quantity) AS qty
+  FROM {fact} GROUP BY supplier_id"""
+
 PRODUCT_SALES = f"""
   SELECT p.product_id, p.name AS product_name, p.category, p.rating, p.reviews,
          s.qty AS total_quantity_sold, s.rev AS total_revenue
@@ -147,12 +154,11 @@ WHERE s.n > 0""",
     "sales_time_trends": f"""
 WITH monthly AS ({MONTHLY})
 {TREND_FROM_MONTHLY}""",
-    "sales_monthly_comparison": """
-SELECT year(sale_date) AS sale_year, month(sale_date) AS sale_month,
-       rpad(date_format(make_date(year(sale_date), month(sale_date), 1), 'MMMM'), 9, ' ') AS month_name,
-       SUM(total_price) AS revenue, SUM(quantity) AS quantity_sold, COUNT(*) AS order_count
-FROM {fact}
-GROUP BY year(sale_date), month(sale_date)
+    "sales_monthly_comparison": f"""
+SELECT year(month) AS sale_year, month(month) AS sale_month,
+       rpad(date_format(month, 'MMMM'), 9, ' ') AS month_name,
+       rev AS revenue, qty AS quantity_sold, n AS order_count
+FROM ({MONTHLY})
 ORDER BY sale_year ASC NULLS LAST, sale_month ASC NULLS LAST""",
     "avg_order_size_monthly": f"""
 SELECT month AS sale_month, date_format(month, 'yyyy-MM') AS year_month,
@@ -196,8 +202,7 @@ ORDER BY avg_product_price DESC NULLS FIRST, supplier_id ASC""",
     "supplier_sales_by_country": f"""
 SELECT su.country, COUNT(*) AS supplier_count, CAST(SUM(s.rev) AS DECIMAL(20,2)) AS total_revenue,
        SUM(s.qty) AS total_quantity_sold, {_ratio('SUM(s.rev)', 'SUM(s.qty)')} AS avg_price_per_item
-FROM (SELECT supplier_id, SUM(total_price) AS rev, SUM(quantity) AS qty
-      FROM {{fact}} GROUP BY supplier_id) s
+FROM ({SUPPLIER_SALES}) s
 JOIN {{suppliers}} su ON su.supplier_id = s.supplier_id
 GROUP BY su.country
 ORDER BY total_revenue DESC NULLS FIRST, country ASC NULLS LAST""",
@@ -277,9 +282,9 @@ class Warehouse:
             logged = f"SELECT batch_id FROM parquet.`{self.log_path}`"
             later = f"batch_id > {self.merges[-1]} AND " if self.merges else ""
             refs = {ph: f"(SELECT * FROM parquet.`{self.paths[t]}` WHERE batch_id < 0 OR {later}batch_id IN ({logged}){self._merged(t)})"
-                    for ph, t in PLACEHOLDERS.items()}
+                    for ph, t in PLACEHOLDERS.items() if t in self.paths}
         else:
-            refs = {ph: f"parquet.`{self.paths[t]}`" for ph, t in PLACEHOLDERS.items()}
+            refs = {ph: f"parquet.`{self.paths[t]}`" for ph, t in PLACEHOLDERS.items() if t in self.paths}
         return template.format(**refs, **params)
 
     def _merged(self, table: str) -> str:
@@ -298,16 +303,23 @@ def trend_from_monthly(monthly: DataFrame) -> DataFrame:
     return monthly.sparkSession.sql(LIVE_TREND_SQL, monthly=monthly)
 
 
+def report_text(wh: Warehouse, name: str) -> str:
+    """The report's text; from kept sums instead of the facts where the warehouse has them."""
+    from saleflake.plans.totals import from_totals
+
+    return from_totals(REPORT_SQL[name]) if "report_totals" in wh.tables else REPORT_SQL[name]
+
+
 def report(wh: Warehouse, name: str, k: int | None = None) -> DataFrame:
     """Run one report by name; ``k`` overrides the default of a top-k report."""
     params = {}
     if name in DEFAULT_K:
         params["k"] = int(DEFAULT_K[name] if k is None else k)
-    return wh.sql(REPORT_SQL[name], **params)
+    return wh.sql(report_text(wh, name), **params)
 
 
 def report_view_text(wh: Warehouse, name: str, k: int | None = None) -> str:
     params = {}
     if name in DEFAULT_K:
         params["k"] = int(DEFAULT_K[name] if k is None else k)
-    return wh.view_text(REPORT_SQL[name], **params)
+    return wh.view_text(report_text(wh, name), **params)

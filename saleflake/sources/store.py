@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from saleflake.operators.warehouse import TABLES, in_table_order
+from saleflake.plans.totals import TOTALS_SCHEMA, added_up
 from saleflake.schemas import EXECUTION_LOG_SCHEMA, WAREHOUSE_SCHEMAS
 from saleflake.streaming.ingest import REJECT_TABLE_SCHEMA, STAGING_TABLE_SCHEMA, write_partition
 
@@ -51,7 +52,7 @@ def _with_batch(schema: T.StructType) -> T.StructType:
 
 
 # Tables whose finished batches are merged. The load log has one row per batch and stays as it is.
-MERGED_TABLES = TABLES + ("staging", "rejects", "monthly_sales")
+MERGED_TABLES = TABLES + ("staging", "rejects", "monthly_sales", "report_totals")
 MERGED_FILE_BYTES = 256 << 20
 
 
@@ -72,11 +73,13 @@ class WarehouseStore:
             return LOAD_LOG_SCHEMA
         if table == "monthly_sales":
             return MONTHLY_SCHEMA
+        if table == "report_totals":
+            return _with_batch(TOTALS_SCHEMA)
         return _with_batch(WAREHOUSE_SCHEMAS[table])
 
     def create(self, seeds: dict[str, DataFrame] | None = None) -> None:
         """Create every table that is absent; write the seed members once."""
-        for table in TABLES + ("staging", "rejects", "load_log", "monthly_sales"):
+        for table in (*MERGED_TABLES, "load_log"):
             # An empty folder is an empty table: reads pass the schema explicitly.
             self._mkdirs(table)
         for table, members in (seeds or {}).items():
@@ -162,7 +165,10 @@ class WarehouseStore:
             count, size = self.files(table).where(fresh).agg(F.count("path"), F.sum("length")).first()
             if count:
                 few = min(count, -(-size // MERGED_FILE_BYTES))
-                write_partition(self.read(table).where(fresh).coalesce(few), self.path(f"merged/{table}"), last)
+                rows = self.read(table).where(fresh)
+                if table == "report_totals":
+                    rows = added_up(rows)
+                write_partition(rows.coalesce(few), self.path(f"merged/{table}"), last)
         self._mkdirs(f"merges/up-to-{last}")
         return last
 

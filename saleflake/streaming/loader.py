@@ -5,7 +5,8 @@ One ``foreachBatch`` callback per micro-batch:
 1. decode the batch once (kept for the batch) and write staging and rejects;
 2. resolve the staged rows against members of *earlier* batches (prior
    members are seeded as batch -1) and write each dimension's new members;
-3. write the batch's facts, then its load-log row (fact count);
+3. write the batch's facts and the sums that reports need of them, then its
+   load-log row (fact count);
 4. if the publication gate fires, create the report views, then log once.
    The views read only batches that have a load-log row, so a batch that
    is still being written (or failed half way) never shows in a report.
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from saleflake.operators.warehouse import DIMENSIONS, TABLES, load_batch
 from saleflake.plans.publication import PUBLICATION_SCRIPT, PUBLICATION_THRESHOLD, publish_reports
 from saleflake.plans.reports import Warehouse, monthly_totals
+from saleflake.plans.totals import batch_totals
 from saleflake.schemas import SALE_FIELD_NAMES
 from saleflake.sources.store import WarehouseStore
 from saleflake.sources.topic import decode_messages, rejected_rows
@@ -44,10 +46,15 @@ class StreamSettings:
     processing_time: str = "10 seconds"
 
 
-def warehouse_view(store: WarehouseStore) -> Warehouse:
-    """The store's seven tables, with their paths, for reports and views."""
-    merged = {t: f"merged/{t}" for t in TABLES if store.merges() and store.has_batches(f"merged/{t}")}
-    return Warehouse({t: store.table(t) for t in TABLES}, {t: store.path(t) for t in TABLES}, log_path=store.path("load_log"),
+def warehouse_view(store: WarehouseStore, kept_totals: bool = False) -> Warehouse:
+    """The store's seven tables, with their paths, for reports and views.
+
+    With ``kept_totals`` reports read the sums that the stream keeps, not the facts.
+    Only a store that a stream has loaded from its first batch on has them.
+    """
+    names = (*TABLES, "report_totals") if kept_totals else TABLES
+    merged = {t: f"merged/{t}" for t in names if store.merges() and store.has_batches(f"merged/{t}")}
+    return Warehouse({t: store.table(t) for t in names}, {t: store.path(t) for t in names}, log_path=store.path("load_log"),
                      merges=store.merges(), merged_paths={t: store.path(folder) for t, folder in merged.items()})
 
 
@@ -69,6 +76,7 @@ def load_micro_batch(store: WarehouseStore, batch: DataFrame, batch_id: int, set
 
         written = store.read("fact_sales").where(F.col("batch_id") == F.lit(batch_id))
         store.write("monthly_sales", monthly_totals(written), batch_id)
+        store.write("report_totals", batch_totals(written), batch_id)
         store.write("load_log", written.agg(
             F.count(F.lit(1)).alias("facts"), F.max("sale_id").alias("max_sale_id")
         ), batch_id)
@@ -78,7 +86,7 @@ def load_micro_batch(store: WarehouseStore, batch: DataFrame, batch_id: int, set
     if settings.publish:
         total = store.read("load_log").agg(F.sum("facts")).first()[0] or 0
         publish_reports(
-            warehouse_view(store), store.read_execution_log(), store.append_execution_log,
+            warehouse_view(store, kept_totals=True), store.read_execution_log(), store.append_execution_log,
             settings.script_name, settings.threshold, settings.database, fact_total=int(total),
         )
 

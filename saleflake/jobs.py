@@ -25,15 +25,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleflake.operators import audit, quality
-from saleflake.operators.warehouse import DIMENSIONS, TABLES, load_batch
-from saleflake.plans import checks, forecast, growth, insights, publication, totals
+from saleflake.operators import audit, key_discovery, misspellings, quality
+from saleflake.operators.dimensions import key_complete
+from saleflake.operators.warehouse import DIMENSIONS, load_batch
+from saleflake.plans import checks, forecast, growth, insights, levels, publication, sketches, topic_health, totals
 from saleflake.plans.reports import Warehouse, report, trend_from_monthly
 from saleflake.schemas import SALE_FIELD_NAMES
 from saleflake.session import new_folder
 from saleflake.sources.store import WarehouseStore
 from saleflake.sources.topic import stream_messages
-from saleflake.streaming import rejects
+from saleflake.streaming import activity, rejects
 from saleflake.streaming.ingest import StagingPaths, run_staging_stream
 from saleflake.streaming.loader import StreamSettings, start_warehouse_stream, warehouse_view
 
@@ -327,6 +328,40 @@ def store_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.store_demand_forecast(warehouse(spark, source_dir), latest)
 
 
+def dimension_key_discovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The smallest column sets that identify each dimension's members."""
+    wh = warehouse(spark, source_dir)
+    return key_discovery.dimension_keys({
+        spec.table: (wh[spec.table].where(key_complete(spec)), [c for c in wh[spec.table].columns if c != spec.id_col]) for spec in DIMENSIONS})
+
+
+def misspelled_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store and supplier names and places that differ by one character."""
+    return misspellings.misspelled_members(warehouse(spark, source_dir).tables)
+
+
+def category_revenue_levels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The months in which a category's revenue moved to a lasting new level."""
+    return levels.category_revenue_levels(warehouse(spark, source_dir))
+
+
+def store_ticket_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median and 90th percentile sale value per store."""
+    store = loaded(spark, source_dir).store
+    sketches.keep_ticket_sketches(store)
+    return sketches.store_ticket_quantiles(store)
+
+
+def store_country_shared_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many buyers each two store countries share, about."""
+    return sketches.store_country_shared_buyers(warehouse(spark, source_dir))
+
+
+def offset_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Offset ranges of the topic that never became sales."""
+    return topic_health.offset_gaps(source_table(spark, source_dir, "sale_messages"), loaded(spark, source_dir).rejects)
+
+
 # -- publication -----------------------------------------------------------
 
 def running_fact_count(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -386,6 +421,16 @@ def stream_rejects_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return rejects.rejects_summary(spark, _memo(spark, source_dir, "reject counts", count))
 
 
+def silent_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stretches of more than a day in which a topic partition received nothing."""
+    def keep() -> str:
+        folder = new_folder(spark, "topic-activity")
+        activity.keep_activity(message_stream(spark, source_dir), f"{folder}/times", f"{folder}/checkpoint").awaitTermination()
+        return f"{folder}/times"
+
+    return activity.silent_partitions(spark, _memo(spark, source_dir, "activity", keep))
+
+
 def live_sales_time_trends(spark: SparkSession, source_dir: str) -> DataFrame:
     """The monthly trend from the stream's per-batch monthly totals."""
     return trend_from_monthly(streamed(spark, source_dir).store.read("monthly_sales"))

@@ -130,6 +130,10 @@ class WarehouseStore:
     def has_batches(self, table: str) -> bool:
         return bool(self._names(table, "batch_id=*"))
 
+    def batches(self, table: str) -> set[int]:
+        """The batches that have written to the table, merged ones included."""
+        return {int(name.removeprefix("batch_id=")) for name in self._names(table, "batch_id=*")}
+
     def merges(self) -> list[int]:
         """The last batch of every completed merge, in order."""
         return sorted(int(name.removeprefix("up-to-")) for name in self._names("merges", "up-to-*"))

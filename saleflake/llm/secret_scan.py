@@ -3,8 +3,9 @@
 Patterns cover assignments (``password = ...``), access key ids and long hexadecimal
 strings. Beyond these, a string near a sensitive word is a candidate. It is measured by
 the bytes that zstandard needs for it after its surroundings, with a dictionary of
-common identifiers loaded: names and paths repeat and cost little, random keys cost
-nearly their length and are reported as ``novel``.
+common identifiers loaded. Random letters and digits in the same place show what a key
+would cost there: names and paths repeat and cost less, keys cost as much and are
+reported as ``novel``.
 """
 
 from __future__ import annotations
@@ -26,15 +27,20 @@ _ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _SENSITIVE = re.compile(r"(?ai)passw|passphrase|secret|token|api.?key|credential|bearer|private.?key|authorization|signature")
-# A value begins behind the equals sign of its name; at its end equals signs are base64 padding.
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
+# Full lines of base64, as in a private key block, are one candidate. Else a value begins behind the equals sign
+# of its name; at its end equals signs are base64 padding.
+_CANDIDATE = re.compile(r"(?:[A-Za-z0-9+/]{60,76}\r?\n)+(?:[A-Za-z0-9+/]+={0,2}(?=\s*(?:-----|\Z)))?"
+                        r"|[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
+# What makes a string more than words, numbers and dates with marks between them: letters and digits in turns.
+_DENSE = re.compile(r"(?=[A-Za-z+]*[0-9])(?=[0-9+]*[A-Za-z])[A-Za-z0-9+]{10,}")
+_WORD_AND_NUMBER = re.compile(r"[A-Z]?[a-z]+[0-9]{1,4}|[A-Z]+[0-9]{1,4}")
 # Texts that match none of this have no span; it runs on whole columns.
 _ANY = r"(?i)passw|passphrase|secret|token|api.?key|credential|bearer|private.?key|authorization|signature|akia[a-z0-9]{12}|[0-9a-f]{32}"
 
 # A candidate is at most this many characters behind a sensitive word.
 REACH = 64
 SURROUNDINGS = 512
-# Share of a candidate's length that must be left after compression.
+# A candidate must cost at least this share of what random characters cost in its place.
 NOVELTY = 0.85
 
 # Common identifiers and values in code, configuration and web addresses.
@@ -57,11 +63,18 @@ IDENTIFIERS = (
 )
 
 
+def _scrambled(value: str) -> str:
+    """Random letters and digits in the place of those in the value, the same ones each time."""
+    noise = hashlib.shake_128(value.encode()).digest(len(value))
+    kinds = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789")
+    return "".join(next((kind[one % len(kind)] for kind in kinds if letter in kind), letter) for letter, one in zip(value, noise, strict=True))
+
+
 def _novelty(compressor: zstandard.ZstdCompressor, text: str, start: int, end: int) -> float:
-    """Compressed bytes that the span adds to its surroundings, per character."""
-    around = text[max(0, start - SURROUNDINGS):start] + text[end:end + SURROUNDINGS]
-    without = len(compressor.compress(around.encode()))
-    return (len(compressor.compress((around + text[start:end]).encode())) - without) / (end - start)
+    """Compressed bytes that the span adds to its surroundings, as a share of what random characters would add."""
+    around, value = text[max(0, start - SURROUNDINGS):start] + text[end:end + SURROUNDINGS], text[start:end]
+    without, own, noise = (len(compressor.compress((around + more).encode())) for more in ("", value, _scrambled(value)))
+    return (own - without) / max(1, noise - without)
 
 
 def find_secrets(text: str, compressor: zstandard.ZstdCompressor) -> list[tuple[int, int, str]]:
@@ -77,7 +90,7 @@ def find_secrets(text: str, compressor: zstandard.ZstdCompressor) -> list[tuple[
             reach, seen = sensitive[seen] + REACH, seen + 1
         while known and known[0][0] < match.end():
             highest = max(highest, known.pop(0)[1])
-        mixed = re.search(r"[0-9]", match[0]) and re.search(r"[A-Za-z]", match[0])
+        mixed = any(not _WORD_AND_NUMBER.fullmatch(one) for one in _DENSE.findall(match[0]))
         if match.start() <= reach and highest <= match.start() and mixed and _novelty(compressor, text, *match.span()) >= NOVELTY:
             spans.append((*match.span(), "novel"))
     return sorted(spans, key=lambda span: (span[0], KINDS.index(span[2])))

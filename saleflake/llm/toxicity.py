@@ -23,7 +23,6 @@ from saleflake.llm.words import LETTERS_AND_DIGITS, TextBlock, blocks, mix
 
 # Labelled documents of each class that the model is fitted on, about.
 SAMPLE = 4000
-LEXICON = 400
 STEM_LENGTHS = range(4, 9)
 # Words that are too short for a stem can be terms from this length on, as exact whole words.
 SHORTEST = 2
@@ -44,7 +43,7 @@ class ToxicityModel:
 
 
 def _voices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows with the smallest hashes of their word pairs, in which near copies agree."""
+    """Rows with the smallest hashes of their word pairs, in all of which close copies agree."""
     for batch in blocks(batches):
         block = TextBlock(batch.column("text"), LETTERS_AND_DIGITS, lower=True)
         at, hashes = block.windows(2)
@@ -60,7 +59,7 @@ def _voices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sample(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """(text, toxic) of about SAMPLE labelled documents per class, picked by a hash of doc_id.
 
-    Of near copies only one is taken: their rare words would look like evidence.
+    Of close copies only one is taken: their rare words would look like evidence.
     """
     labels = labels.where("doc_id is not null and toxic in (0, 1)").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
@@ -72,11 +71,9 @@ def _sample(documents: DataFrame, labels: DataFrame) -> DataFrame:
         .join(F.broadcast(picked), "doc_id").select("text", "toxic")
     names = [f"voice{i}" for i in range(len(VOICES))]
     sample = sample.mapInArrow(_voices, "text string, toxic int, " + ", ".join(f"{name} long" for name in names))
-    for name in names:  # the same one each time, so that a model can be fitted again
-        rest = [x for x in ("text", *names) if x != name]
-        sample = (sample.groupBy(name, "toxic").agg(F.min(F.struct(F.xxhash64("text").alias("order"), *rest)).alias("one"))
-                  .select(name, "toxic", *(f"one.{x}" for x in rest)))
-    return sample.select("text", "toxic")
+    # The same one each time, so that a model can be fitted again.
+    sample = sample.groupBy(*names, "toxic").agg(F.min(F.struct(F.xxhash64("text").alias("order"), "text")).alias("one"))
+    return sample.select("one.text", "toxic")
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,22 +106,27 @@ def _lexicon(sample: DataFrame) -> list[Term]:
     rows = (sample.mapInArrow(_term_counts, "term string, open boolean, toxic int, times long").groupBy("term", "open")
             .agg(F.sum(F.when(F.col("toxic") == 1, F.col("times")).otherwise(0)).alias("in_toxic"),
                  F.sum(F.when(F.col("toxic") == 0, F.col("times")).otherwise(0)).alias("in_other"))
-            .where(lift >= LEAST_LIFT).where(evidence >= LEAST_EVIDENCE)
-            .orderBy(F.desc("in_toxic"), F.length("term"), "term", "open").limit(LEXICON * 20).collect())
+            .where(lift >= LEAST_LIFT).where(evidence >= LEAST_EVIDENCE).collect())  # terms of a bounded sample
     words = {row["term"]: row["in_toxic"] for row in rows if not row["open"]}
     stems = {row["term"]: row["in_toxic"] for row in rows if row["open"]}
+    below: dict[str, list[tuple[str, bool]]] = {}
+    for term, opened in [*((x, False) for x in words), *((x, True) for x in stems)]:
+        for size in STEM_LENGTHS:
+            if size <= len(term):
+                below.setdefault(term[:size], []).append((term, opened))
     terms: dict[str, bool] = {}
     for stem in sorted(stems, key=lambda x: (len(x), x)):
-        if any(stem.startswith(x) for x in terms) or len(terms) >= LEXICON:
+        if any(stem[:size] in terms for size in range(1, len(stem) + 1)):
             continue
-        whole = [w for w in words if w.startswith(stem) and words[w] >= 0.9 * stems[stem]]
+        whole = [x for x, opened in below[stem] if not opened and words[x] >= 0.9 * stems[stem]]
         if whole:
             terms[max(whole, key=lambda x: (words[x], x))] = False
             continue
-        longer = [x for x in stems if x.startswith(stem) and stems[x] >= 0.97 * stems[stem]]
+        longer = [x for x, opened in below[stem] if opened and stems[x] >= 0.97 * stems[stem]]
         terms[max(longer, key=lambda x: (len(x), x))] = True
-    short = [word for word in words if len(word) < STEM_LENGTHS[0]][:LEXICON]
-    return [Term(text, opened) for text, opened in terms.items()] + [Term(word) for word in short]
+    # Words that are too short for a beginning, or share all of theirs with harmless words.
+    alone = sorted(word for word in words if word not in terms and not any(terms.get(word[:size]) for size in STEM_LENGTHS))
+    return [Term(text, opened) for text, opened in terms.items()] + [Term(word) for word in alone]
 
 
 def _quoted(block: TextBlock, words: np.ndarray) -> np.ndarray:

@@ -33,7 +33,7 @@ GROUP_BYTES = 32 << 20
 # From this many occurrences on, about, chosen bytes do not decide where a stretch goes.
 COMMON = 4096
 # Bytes of pieces that are sorted at once.
-COLLECTION_BYTES = 1 << 20
+COLLECTION_BYTES = 1 << 18
 NO_ID = (1 << 63) - 1
 
 _ONCE, _REPEATED, _COMMON = 0, 1, 2

@@ -10,8 +10,8 @@ has are dropped; the others are extended to the windows around them, which are
 compared whole.
 
 Documents are dealt into groups and hashes into buckets, both of bounded size. A
-group sends each bucket one row of packed hashes and gets one bit per hash back, so
-a passage that a third of all documents share adds one hash per document.
+group sends each bucket one row with its different hashes and gets one answer per hash back,
+so a passage that a third of all documents share adds one hash per group.
 """
 
 from __future__ import annotations
@@ -21,10 +21,10 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saleflake.llm.exchange import Distinct, answered, column, packed, received
 from saleflake.llm.words import TextBlock, blocks, covered, hash_runs
 
 WINDOW = 13
@@ -35,8 +35,9 @@ ANCHOR = WINDOW - PERIOD + 1
 # Text per group of documents and per bucket of hashes. Each needs about three times that memory.
 GROUP_BYTES = 48 << 20
 
-_KEYS = "bucket int, part int, docs binary, keys binary"
-_FLAGS = "part int, step int, bucket int, flags binary"
+_ANCHORS = "bucket int, part int, keys binary"
+_WINDOWS = "bucket int, part int, keys binary, low binary"
+_ANSWERS = "part int, step int, bucket int, answers binary"
 
 
 def _anchors(block: TextBlock) -> np.ndarray:
@@ -76,83 +77,58 @@ def _hashes(group: _Group, places: list[np.ndarray], size: int) -> tuple[np.ndar
     return np.concatenate(docs), np.concatenate(keys)
 
 
-def _dealt(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """An order of the keys by bucket, and where each bucket begins in it."""
-    bucket = ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-    return np.argsort(bucket, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=buckets))])
-
-
-def _packed(part: int, docs: np.ndarray, keys: np.ndarray, buckets: int) -> pa.Table:
-    order, cuts = _dealt(keys, buckets)
-    docs, keys = docs[order], keys[order]
-    full = np.flatnonzero(np.diff(cuts))
-    return pa.table({
-        "bucket": pa.array(full, pa.int32()), "part": pa.array(np.full(len(full), part), pa.int32()),
-        "docs": pa.array([docs[cuts[i]:cuts[i + 1]].tobytes() for i in full], pa.binary()),
-        "keys": pa.array([keys[cuts[i]:cuts[i + 1]].tobytes() for i in full], pa.binary()),
-    })
-
-
-def _unpacked(flags: pa.Table, step: int, keys: np.ndarray, buckets: int) -> np.ndarray:
-    """The flag that came back for each key."""
-    order, cuts = _dealt(keys, buckets)
-    out = np.zeros(len(keys), dtype=bool)
-    own = flags.filter(pc.equal(flags.column("step"), step))
-    for bucket, bits in zip(own.column("bucket").to_pylist(), own.column("flags").to_pylist(), strict=True):
-        mine = order[cuts[bucket]:cuts[bucket + 1]]
-        out[mine] = np.unpackbits(np.frombuffer(bits, np.uint8), count=len(mine)).astype(bool)
-    return out
-
-
-def _compare(step: int, rows: pa.Table) -> pa.Table:
-    """Per key of a bucket: step 1, whether several documents have it; step 2, whether an earlier one has it."""
-    sizes = np.array([len(one) // 8 for one in rows.column("keys").to_pylist()])
-    docs = np.frombuffer(b"".join(rows.column("docs").to_pylist()), np.int64)
-    keys = np.frombuffer(b"".join(rows.column("keys").to_pylist()), np.uint64)
-    order = np.argsort(keys)
-    ordered = keys[order]
-    begins = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-    times = np.diff(np.concatenate([begins, [len(keys)]]))
-    least = np.repeat(np.minimum.reduceat(docs[order], begins), times)
-    flags = np.zeros(len(keys), dtype=bool)
-    if step == 1:
-        flags[order] = np.repeat(np.maximum.reduceat(docs[order], begins), times) > least
-    else:
-        flags[order] = docs[order] > least
-    return pa.table({
-        "part": rows.column("part"), "step": pa.array(np.full(len(sizes), step), pa.int32()), "bucket": rows.column("bucket"),
-        "flags": pa.array([np.packbits(one).tobytes() for one in np.split(flags, np.cumsum(sizes)[:-1])], pa.binary()),
-    })
-
-
 def _send_anchors(buckets: int, documents: pa.Table) -> pa.Table:
     group = _Group(documents)
-    return _packed(documents.column("part")[0].as_py(), *_hashes(group, group.anchors(), ANCHOR), buckets)
+    return packed(documents.column("part")[0].as_py(), buckets, Distinct(_hashes(group, group.anchors(), ANCHOR)[1]).keys)
+
+
+def _in_several_groups(rows: pa.Table) -> pa.Table:
+    """Per key of a bucket, whether more than one group has it."""
+    found = Distinct(column(rows, "keys", np.uint64))
+    return answered(rows, 1, (found.counts > 1)[found.which].astype(np.uint8), _sizes(rows))
+
 
+def _seen_earlier(rows: pa.Table) -> pa.Table:
+    """Per key of a bucket, whether another group has it in an earlier document."""
+    found, low = Distinct(column(rows, "keys", np.uint64)), column(rows, "low", np.int64)
+    least = np.full(len(found.keys), np.iinfo(np.int64).max)
+    np.minimum.at(least, found.which, low)
+    return answered(rows, 2, (low > least[found.which]).astype(np.uint8), _sizes(rows))
 
-def _shared_windows(group: _Group, flags: pa.Table, buckets: int) -> list[np.ndarray]:
+
+def _sizes(rows: pa.Table) -> np.ndarray:
+    return np.array([len(one) // 8 for one in rows.column("keys").to_pylist()])
+
+
+def _shared_windows(group: _Group, answers: pa.Table, buckets: int) -> list[np.ndarray]:
     """First words of the windows around anchors that several documents have, per block."""
     anchors = group.anchors()
-    shared = _unpacked(flags, 1, _hashes(group, anchors, ANCHOR)[1], buckets)
-    shared = np.split(shared, np.cumsum([len(at) for at in anchors])[:-1])
+    docs, keys = _hashes(group, anchors, ANCHOR)
+    found = Distinct(keys)
+    # A doc_id is in one group only, so several groups are several documents.
+    several = (received(answers, 1, found.keys, buckets) > 0) | (docs[found.first] < docs[found.last])
+    shared = np.split(several[found.which], np.cumsum([len(at) for at in anchors])[:-1])
     return [_windows_around(block, at[mine]) for (_, block), at, mine in zip(group.texts(), anchors, shared, strict=True)]
 
 
-def _send_windows(buckets: int, documents: pa.Table, flags: pa.Table) -> pa.Table:
+def _send_windows(buckets: int, documents: pa.Table, answers: pa.Table) -> pa.Table:
     if not len(documents):
-        return _packed(0, np.zeros(0, np.int64), np.zeros(0, np.uint64), buckets)
+        return packed(0, buckets, np.zeros(0, np.uint64), low=np.zeros(0, np.int64))
     group = _Group(documents)
-    windows = _shared_windows(group, flags, buckets)
-    return _packed(documents.column("part")[0].as_py(), *_hashes(group, windows, WINDOW), buckets)
+    docs, keys = _hashes(group, _shared_windows(group, answers, buckets), WINDOW)
+    found = Distinct(keys)
+    return packed(documents.column("part")[0].as_py(), buckets, found.keys, low=docs[found.first])
 
 
-def _remove(buckets: int, finish: Callable, documents: pa.Table, flags: pa.Table) -> pa.Table:
+def _remove(buckets: int, finish: Callable, documents: pa.Table, answers: pa.Table) -> pa.Table:
     if not len(documents):
         return finish(None, None, None)
     group = _Group(documents)
-    windows = _shared_windows(group, flags, buckets)
-    earlier = np.split(_unpacked(flags, 2, _hashes(group, windows, WINDOW)[1], buckets),
-                       np.cumsum([len(at) for at in windows])[:-1])
+    windows = _shared_windows(group, answers, buckets)
+    docs, keys = _hashes(group, windows, WINDOW)
+    found = Distinct(keys)
+    earlier = (received(answers, 2, found.keys, buckets) > 0)[found.which] | (docs > docs[found.first][found.which])
+    earlier = np.split(earlier, np.cumsum([len(at) for at in windows])[:-1])
     return pa.concat_tables([
         finish(batch, block, covered(at[gone], at[gone] + WINDOW, len(block.starts)))
         for (batch, block), at, gone in zip(group.texts(), windows, earlier, strict=True)])
@@ -197,22 +173,16 @@ def _without_repeats(documents: DataFrame, finish: Callable, schema: str) -> Dat
     def send_anchors(group: pa.Table) -> pa.Table:
         return _send_anchors(count, group)
 
-    def shared_by_several(bucket: pa.Table) -> pa.Table:
-        return _compare(1, bucket)
-
-    def send_windows(group: pa.Table, flags: pa.Table) -> pa.Table:
-        return _send_windows(count, group, flags)
-
-    def seen_earlier(bucket: pa.Table) -> pa.Table:
-        return _compare(2, bucket)
+    def send_windows(group: pa.Table, answers: pa.Table) -> pa.Table:
+        return _send_windows(count, group, answers)
 
-    def remove(group: pa.Table, flags: pa.Table) -> pa.Table:
-        return _remove(count, finish, group, flags)
+    def remove(group: pa.Table, answers: pa.Table) -> pa.Table:
+        return _remove(count, finish, group, answers)
 
     by_part = texts.groupBy("part")
-    shared = by_part.applyInArrow(send_anchors, _KEYS).groupBy("bucket").applyInArrow(shared_by_several, _FLAGS)
-    windows = by_part.cogroup(shared.groupBy("part")).applyInArrow(send_windows, _KEYS)
-    earlier = windows.groupBy("bucket").applyInArrow(seen_earlier, _FLAGS)
+    shared = by_part.applyInArrow(send_anchors, _ANCHORS).groupBy("bucket").applyInArrow(_in_several_groups, _ANSWERS)
+    windows = by_part.cogroup(shared.groupBy("part")).applyInArrow(send_windows, _WINDOWS)
+    earlier = windows.groupBy("bucket").applyInArrow(_seen_earlier, _ANSWERS)
     return (by_part.cogroup(shared.union(earlier).groupBy("part")).applyInArrow(remove, schema)
             .withColumn("doc_id", F.expr(f"nullif(doc_id, {(1 << 63) - 1})")))
 

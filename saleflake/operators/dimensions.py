@@ -41,6 +41,12 @@ class DimensionSpec:
     id_col: str
     keys: tuple[str, ...]
     attrs: tuple[str, ...]
+    # Key parts that are known before other dimensions are resolved; all of them, if none are named.
+    known_first: tuple[str, ...] = ()
+
+    @property
+    def filed_by(self) -> tuple[str, ...]:
+        return self.known_first or self.keys
 
     @property
     def columns(self) -> tuple[str, ...]:

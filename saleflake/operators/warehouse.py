@@ -27,7 +27,7 @@ CUSTOMERS = DimensionSpec(
     "dim_customers", "customer_id",
     ("first_name", "last_name", "age", "email", "country"), ("postal_code",),
 )
-PETS = DimensionSpec("dim_pets", "pet_id", ("customer_id", "pet_name", "pet_breed"), ("pet_type",))
+PETS = DimensionSpec("dim_pets", "pet_id", ("customer_id", "pet_name", "pet_breed"), ("pet_type",), ("pet_name", "pet_breed"))
 SELLERS = DimensionSpec(
     "dim_sellers", "seller_id", ("first_name", "last_name", "email", "country"), ("postal_code",),
 )

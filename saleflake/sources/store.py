@@ -27,9 +27,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from saleflake.operators.warehouse import TABLES, in_table_order
+from saleflake.operators.warehouse import DIMENSION_BY_TABLE, DIMENSIONS, TABLES, in_table_order
 from saleflake.plans.totals import TOTALS_SCHEMA, added_up
 from saleflake.schemas import EXECUTION_LOG_SCHEMA, WAREHOUSE_SCHEMAS
+from saleflake.sources.member_index import file_members, filed_schema, folders_for, places_of
 from saleflake.streaming.ingest import REJECT_TABLE_SCHEMA, STAGING_TABLE_SCHEMA, write_partition
 
 SEED_BATCH = -1
@@ -84,6 +85,8 @@ class WarehouseStore:
             self._mkdirs(table)
         for table, members in (seeds or {}).items():
             if not self.has_partition(table, SEED_BATCH):
+                # Filed first: members count as filed once their table has them.
+                file_members(in_table_order(members, table), DIMENSION_BY_TABLE[table], self.path(f"members/{table}"), SEED_BATCH)
                 write_partition(in_table_order(members, table), self.path(table), SEED_BATCH)
         if not self.exists("execution_log"):
             self.spark.createDataFrame([], EXECUTION_LOG_SCHEMA).write.mode("overwrite").parquet(
@@ -173,6 +176,8 @@ class WarehouseStore:
                 if table == "report_totals":
                     rows = added_up(rows)
                 write_partition(rows.coalesce(few), self.path(f"merged/{table}"), last)
+                if table in DIMENSION_BY_TABLE:
+                    file_members(in_table_order(rows, table), DIMENSION_BY_TABLE[table], self.path(f"members/{table}"), last)
         self._mkdirs(f"merges/up-to-{last}")
         return last
 
@@ -197,6 +202,32 @@ class WarehouseStore:
         """Members written by batches before ``batch_id`` (seeds included)."""
         return in_table_order(self.read(table).where(F.col("batch_id") < F.lit(batch_id)), table)
 
+    def members_for(self, staged: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        """Ids and keys of the members of earlier batches to which the staged rows can belong, per dimension.
+
+        Of the members that are filed by key, only the folders of the rows' own keys are read.
+        """
+        if not self.exists("members"):
+            return {spec.table: self.existing(spec.table, batch_id) for spec in DIMENSIONS}
+        places, current, found = places_of(staged), {SEED_BATCH, *self.merges()}, {}
+        for spec in DIMENSIONS:
+            root, filed, paths = f"members/{spec.table}", [], []
+            for name in self._names(root, "batch_id=*"):
+                batch = int(name.removeprefix("batch_id="))
+                if batch in current and batch < batch_id:
+                    filed.append(batch)
+                    for layout in self._names(f"{root}/{name}", "folders=*"):
+                        wanted = folders_for(places[spec.table], int(layout.removeprefix("folders=")))
+                        paths += [self.path(f"{root}/{name}/{layout}/{folder}") for folder in self._names(f"{root}/{name}/{layout}", "folder=*")
+                                  if int(folder.removeprefix("folder=")) in wanted]
+            others = self.read(spec.table).where((F.col("batch_id") < batch_id) & ~F.col("batch_id").isin(filed))
+            known = in_table_order(others, spec.table).select(spec.id_col, *spec.keys)
+            if paths:
+                known = known.unionByName(self.spark.read.schema(filed_schema(spec)).option("basePath", self.path(root)).parquet(*paths)
+                                          .select(spec.id_col, *spec.keys))
+            found[spec.table] = known
+        return found
+
     def write(self, table: str, df: DataFrame, batch_id: int) -> None:
         write_partition(df, self.path(table), batch_id)
 

@@ -26,7 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saleflake.operators.warehouse import DIMENSIONS, TABLES, load_batch
+from saleflake.operators.warehouse import TABLES, load_batch
 from saleflake.plans.publication import PUBLICATION_SCRIPT, PUBLICATION_THRESHOLD, publish_reports
 from saleflake.plans.reports import Warehouse, monthly_totals
 from saleflake.plans.totals import batch_totals
@@ -67,8 +67,7 @@ def load_micro_batch(store: WarehouseStore, batch: DataFrame, batch_id: int, set
         store.write("rejects", rejected_rows(decoded), batch_id)
 
         staged_table = store.read("staging").where(F.col("batch_id") == F.lit(batch_id))
-        existing = {spec.table: store.existing(spec.table, batch_id) for spec in DIMENSIONS}
-        load = load_batch(staged_table, existing, persist=True)
+        load = load_batch(staged_table, store.members_for(staged_table, batch_id), persist=True)
         try:
             store.write_load(load, batch_id)
         finally:

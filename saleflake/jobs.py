@@ -28,13 +28,13 @@ from pyspark.sql import functions as F
 from saleflake.operators import audit, key_discovery, misspellings, quality
 from saleflake.operators.dimensions import key_complete
 from saleflake.operators.warehouse import DIMENSIONS, load_batch
-from saleflake.plans import checks, forecast, growth, insights, levels, publication, sketches, topic_health, totals
+from saleflake.plans import checks, forecast, growth, history, insights, levels, publication, sketches, topic_health, totals
 from saleflake.plans.reports import Warehouse, report, trend_from_monthly
 from saleflake.schemas import SALE_FIELD_NAMES
 from saleflake.session import new_folder
 from saleflake.sources.store import WarehouseStore
 from saleflake.sources.topic import stream_messages
-from saleflake.streaming import activity, rejects
+from saleflake.streaming import activity, recovery, rejects
 from saleflake.streaming.ingest import StagingPaths, run_staging_stream
 from saleflake.streaming.loader import StreamSettings, start_warehouse_stream, warehouse_view
 
@@ -311,6 +311,11 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
     return insights.customer_cohort_retention(warehouse(spark, source_dir))
 
 
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each customer's details, with the sales made while it held."""
+    return history.customer_history(staged(spark, source_dir))
+
+
 def seller_discounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """How far each seller's prices lie below list price."""
     return insights.seller_discounts(warehouse(spark, source_dir))
@@ -421,6 +426,16 @@ def stream_rejects_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return rejects.rejects_summary(spark, _memo(spark, source_dir, "reject counts", count))
 
 
+def rejects_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales won back from refused messages, in a warehouse of their own beside all others."""
+    def recover() -> WarehouseStore:
+        store = stream_into(spark, source_dir, new_folder(spark, "recovery-warehouse"), publish=False).store
+        recovery.recover_rejects(store)
+        return store
+
+    return recovery.recovered_sales(_memo(spark, source_dir, "recovery", recover))
+
+
 def silent_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stretches of more than a day in which a topic partition received nothing."""
     def keep() -> str:

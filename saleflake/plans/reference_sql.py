@@ -363,6 +363,20 @@ LATE_SALES_BY_MONTH = _with("""SELECT date_trunc('month', f.sale_date)::DATE AS
     AS late_share
 FROM fact_sales f JOIN staged s ON s._seq = f.sale_id WHERE f.sale_date IS NOT NULL GROUP BY 1""")
 
+CUSTOMER_HISTORY = f"""WITH {DECODED_CTES},
+people AS (
+  SELECT *, lower(trim(customer_email)) AS email,
+    row(customer_first_name, customer_last_name, customer_age, customer_country, customer_postal_code) AS details
+  FROM staged WHERE trim(customer_email) <> ''),
+marked AS (
+  SELECT *, CASE WHEN row_number() OVER w > 1 AND details IS NOT DISTINCT FROM lag(details) OVER w THEN 0 ELSE 1 END AS fresh
+  FROM people WINDOW w AS (PARTITION BY email ORDER BY _seq)),
+numbered AS (SELECT *, sum(fresh) OVER (PARTITION BY email ORDER BY _seq) AS version FROM marked)
+SELECT email, version, min(_seq) AS from_seq, lead(min(_seq)) OVER (PARTITION BY email ORDER BY version) AS until_seq,
+  any_value(customer_first_name), any_value(customer_last_name), any_value(customer_age), any_value(customer_country),
+  any_value(customer_postal_code), count(*) AS sales
+FROM numbered GROUP BY email, version"""
+
 
 def _conflict_parts() -> str:
     parts = []
@@ -482,6 +496,7 @@ QUERIES: dict[str, str] = {
     "product_rating_low": PRODUCT_RATING_LOW,
     "product_rating_sales_correlation": PRODUCT_RATING_SALES_CORRELATION,
     "product_most_reviews": PRODUCT_MOST_REVIEWS,
+    "customer_history": CUSTOMER_HISTORY,
     "late_sales_by_month": LATE_SALES_BY_MONTH,
     "stream_warehouse_load": WAREHOUSE_LOAD,
     "key_attribute_conflicts": KEY_ATTRIBUTE_CONFLICTS,

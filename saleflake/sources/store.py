@@ -5,7 +5,7 @@ is a Parquet folder partitioned by ``batch_id``. A batch writes only its own
 partition, with dynamic partition overwrite, so replaying a batch after a
 crash replaces what it wrote before instead of adding to it. Members that
 existed before the first batch (prior customers and products) are seeded as
-batch ``-1``.
+batch ``-1``; lower numbers are sales recovered from refused messages.
 
 A batch looks up existing members only in *earlier* batches. Without that
 rule a replayed batch would find its own new members, treat them as old,
@@ -145,7 +145,7 @@ class WarehouseStore:
         """The folders that hold the table's current rows, with the batches that count in each."""
         merges = self.merges()
         later = F.col("batch_id") > F.lit(merges[-1] if merges else SEED_BATCH)
-        parts = [(table, later | (F.col("batch_id") == F.lit(SEED_BATCH))), (f"merged/{table}", F.col("batch_id").isin(merges))]
+        parts = [(table, later | (F.col("batch_id") <= F.lit(SEED_BATCH))), (f"merged/{table}", F.col("batch_id").isin(merges))]
         return [part for part in parts if self.has_batches(part[0])]
 
     def files(self, table: str) -> DataFrame:
@@ -202,13 +202,19 @@ class WarehouseStore:
         """Members written by batches before ``batch_id`` (seeds included)."""
         return in_table_order(self.read(table).where(F.col("batch_id") < F.lit(batch_id)), table)
 
-    def members_for(self, staged: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+    def members_for(self, staged: DataFrame, batch_id: int, without: int | None = None) -> dict[str, DataFrame]:
         """Ids and keys of the members of earlier batches to which the staged rows can belong, per dimension.
 
         Of the members that are filed by key, only the folders of the rows' own keys are read.
+        ``without`` leaves out one of those batches, which must not be filed.
         """
+        def unfiled(spec, filed: list[int]) -> DataFrame:
+            left_out = filed if without is None else [*filed, without]
+            rows = self.read(spec.table).where((F.col("batch_id") < batch_id) & ~F.col("batch_id").isin(left_out))
+            return in_table_order(rows, spec.table).select(spec.id_col, *spec.keys)
+
         if not self.exists("members"):
-            return {spec.table: self.existing(spec.table, batch_id) for spec in DIMENSIONS}
+            return {spec.table: unfiled(spec, []) for spec in DIMENSIONS}
         places, current, found = places_of(staged), {SEED_BATCH, *self.merges()}, {}
         for spec in DIMENSIONS:
             root, filed, paths = f"members/{spec.table}", [], []
@@ -220,8 +226,7 @@ class WarehouseStore:
                         wanted = folders_for(places[spec.table], int(layout.removeprefix("folders=")))
                         paths += [self.path(f"{root}/{name}/{layout}/{folder}") for folder in self._names(f"{root}/{name}/{layout}", "folder=*")
                                   if int(folder.removeprefix("folder=")) in wanted]
-            others = self.read(spec.table).where((F.col("batch_id") < batch_id) & ~F.col("batch_id").isin(filed))
-            known = in_table_order(others, spec.table).select(spec.id_col, *spec.keys)
+            known = unfiled(spec, filed)
             if paths:
                 known = known.unionByName(self.spark.read.schema(filed_schema(spec)).option("basePath", self.path(root)).parquet(*paths)
                                           .select(spec.id_col, *spec.keys))

@@ -48,7 +48,7 @@ def arrival_seq(offset: Column, partition: Column, stride: int = PARTITION_STRID
         offset.cast("long") * F.lit(stride) + partition.cast("long"))
 
 
-def _payload_object(payload: Column) -> Column:
+def payload_object(payload: Column) -> Column:
     """The sale fields as text if the payload is exactly one JSON object, else NULL.
 
     The parser ignores what stands behind a value, so the payload is also read inside an array and
@@ -102,7 +102,7 @@ def decode_messages(messages: DataFrame, stride: int = PARTITION_STRIDE) -> Data
     texts = messages.select(
         arrival_seq(F.col("msg_offset"), F.col("msg_partition"), stride).alias("_seq"),
         "msg_partition", "msg_offset", "msg_timestamp", "payload",
-        _payload_object(F.col("payload")).alias("_j"),
+        payload_object(F.col("payload")).alias("_j"),
     ).select(
         "_seq", "msg_partition", "msg_offset", "msg_timestamp", "payload",
         F.col("_j").isNull().alias("_not_object"),

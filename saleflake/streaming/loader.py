@@ -58,6 +58,16 @@ def warehouse_view(store: WarehouseStore, kept_totals: bool = False) -> Warehous
                      merges=store.merges(), merged_paths={t: store.path(folder) for t, folder in merged.items()})
 
 
+def keep_sums(store: WarehouseStore, batch_id: int) -> None:
+    """Write the sums that reports need of a batch's facts, then the batch's load-log row."""
+    written = store.read("fact_sales").where(F.col("batch_id") == F.lit(batch_id))
+    store.write("monthly_sales", monthly_totals(written), batch_id)
+    store.write("report_totals", batch_totals(written), batch_id)
+    store.write("load_log", written.agg(
+        F.count(F.lit(1)).alias("facts"), F.max("sale_id").alias("max_sale_id")
+    ), batch_id)
+
+
 def load_micro_batch(store: WarehouseStore, batch: DataFrame, batch_id: int, settings: StreamSettings) -> None:
     """Load one micro-batch of messages into the store (the ``foreachBatch`` body)."""
     decoded = decode_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
@@ -73,12 +83,7 @@ def load_micro_batch(store: WarehouseStore, batch: DataFrame, batch_id: int, set
         finally:
             load.release()
 
-        written = store.read("fact_sales").where(F.col("batch_id") == F.lit(batch_id))
-        store.write("monthly_sales", monthly_totals(written), batch_id)
-        store.write("report_totals", batch_totals(written), batch_id)
-        store.write("load_log", written.agg(
-            F.count(F.lit(1)).alias("facts"), F.max("sale_id").alias("max_sale_id")
-        ), batch_id)
+        keep_sums(store, batch_id)
     finally:
         decoded.unpersist()
 

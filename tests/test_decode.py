@@ -6,8 +6,9 @@ import json
 from decimal import Decimal
 
 from helpers import messages, record
+from pyspark.sql import functions as F
 
-from saleflake.sources.topic import decode_messages, rejected_rows, staged_rows
+from saleflake.sources.topic import decode_messages, payload_object, rejected_rows, staged_rows
 
 
 def _decode(spark, payloads):
@@ -108,3 +109,19 @@ def test_numbers_inside_nested_values_stay_numbers(spark):
     assert rows[0]["reason"]
     assert (rows[4]["product_name"], rows[4]["store_name"], rows[4]["id"], rows[4]["customer_postal_code"]) == (
         '{"a":[2,{"b":15}],"c":"7"}', "1.50", 3, "1e3")
+
+
+def test_a_payload_is_parsed_once_for_its_fields(spark):
+    parsed = messages(spark, [record()]).select(payload_object(F.col("payload")).alias("sale"))
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    # Once for the fields, once to see that nothing stands behind the object.
+    assert plan.lower().count("from_json(") + plan.lower().count("jsontostructs(") == 2
+
+
+def test_every_number_keeps_its_literal(spark):
+    """Made-up literals, also such as a JSON parser would write in another form."""
+    literals = ["0", "-0", "0.0", "-0.0", "7", "-7.25", "1.50", "1.00", "0.001", "0.0001", "0.0009", "100000000", "12345678.5",
+                "10000000.0", "999999.999999", "0.1234567890123456789", "123456789012345678901234567890", "1e3", "1E-2"]
+    payloads = [f'{{"id": 3, "product_description" : {one}{gap}, "product_price": 2.5}}' for one in literals for gap in ("", " ")]
+    rows = _decode(spark, payloads)
+    assert [rows[4 * i]["product_description"] for i in range(len(payloads))] == [one for one in literals for _ in range(2)]

@@ -9,6 +9,7 @@ from helpers import messages, record
 from pyspark.sql import functions as F
 
 from saleflake.sources.topic import decode_messages, payload_object, rejected_rows, staged_rows
+from saleflake.streaming.ingest import kept_batch
 
 
 def _decode(spark, payloads):
@@ -125,3 +126,11 @@ def test_every_number_keeps_its_literal(spark):
     payloads = [f'{{"id": 3, "product_description" : {one}{gap}, "product_price": 2.5}}' for one in literals for gap in ("", " ")]
     rows = _decode(spark, payloads)
     assert [rows[4 * i]["product_description"] for i in range(len(payloads))] == [one for one in literals for _ in range(2)]
+
+
+def test_a_kept_batch_holds_the_payloads_of_refused_messages_only(spark):
+    kept = kept_batch(messages(spark, [record(), record(customer_age=25.5), None]))
+    try:
+        assert [(r["payload"] is None, r["reason"] is None) for r in kept.orderBy("_seq").collect()] == [(True, True), (False, False), (True, False)]
+    finally:
+        kept.unpersist()

@@ -63,6 +63,22 @@ def test_salting_hot_keys_changes_nothing(spark, data_dir):
         assert sorted(plain.new_members.collect()) == sorted(salted.new_members.collect())
 
 
+def test_keys_are_counted_without_sorting_their_texts(spark):
+    from saleflake.operators.dimensions import resolve_members
+    from saleflake.operators.warehouse import SELLERS
+
+    rows = spark.createDataFrame([(4, "a", "bc", "e", "c", "1"), (8, "ab", "c", "e", "c", "2"), (0, "ab", "c", "e", "c", None), (12, "a", None, "e", "c", "3")],
+                                 "_seq long, first_name string, last_name string, email string, country string, postal_code string")
+    found = resolve_members(rows, None, SELLERS)
+    plan = found.keymap._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+    # A position that comes twice gives its member once.
+    twice = resolve_members(rows.unionByName(rows.where("_seq = 4")), None, SELLERS)
+    for one in (found, twice):
+        assert sorted(tuple(row)[:3] + tuple(row)[5:] for row in one.new_members.collect()) == [
+            (0, "ab", "c", None), (4, "a", "bc", "1"), (12, "a", None, "3")]
+
+
 def test_small_dimensions_need_no_shuffle_of_facts(spark, data_dir):
     from saleflake.operators.warehouse import load_batch
 

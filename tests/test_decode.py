@@ -134,3 +134,11 @@ def test_a_kept_batch_holds_the_payloads_of_refused_messages_only(spark):
         assert [(r["payload"] is None, r["reason"] is None) for r in kept.orderBy("_seq").collect()] == [(True, True), (False, False), (True, False)]
     finally:
         kept.unpersist()
+
+
+def test_text_around_an_object_refuses_it_however_the_payload_ends(spark):
+    """Made-up payloads: an object alone, with space behind it, with a brace inside a text, and others that are no single object."""
+    good = ['{"id": 1}', '{"id": 1} \n', '{"id": 1, "store_name": "a}b"}']
+    bad = ['{"id": 1}, {"id": 2}', '{"id": 1}] x}', '{"id": 1} x', '[] }', '"id": 1}', '}', '{"id": 1']
+    found = messages(spark, good + bad).select("msg_offset", payload_object(F.col("payload")).alias("sale")).orderBy("msg_offset").collect()
+    assert [row["sale"] is not None for row in found] == [True] * len(good) + [False] * len(bad)

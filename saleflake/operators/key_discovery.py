@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE = 5000
-# Column sets tried in one pass over the table; each repeats a row once.
+SAMPLE = 20_000
+# Column sets tried in one pass over the table; each repeats a row once, as three numbers.
 AT_ONCE = 64
 
 
@@ -22,27 +23,36 @@ def _ambiguous(values: DataFrame, sets: list[tuple[int, ...]]) -> set[tuple[int,
     out = set()
     for at in range(0, len(sets), AT_ONCE):
         some = sets[at:at + AT_ONCE]
-        tried = F.explode(F.array(*[F.array(*map(F.lit, one)) for one in some])).alias("columns")
-        keyed = values.select("hashes", tried).select("columns", F.transform("columns", lambda i: F.get("hashes", i)).alias("key"))
-        repeated = keyed.groupBy("columns", "key").count().where("count > 1").select("columns").distinct()
-        out |= {tuple(row["columns"]) for row in repeated.collect()}
+        keys = [F.struct(F.lit(n).alias("tried"), F.xxhash64(*[F.col(f"{h}{i}") for i in one for h in "ab"]).alias("k"),
+                         F.xxhash64(F.lit(7), *[F.col(f"{h}{i}") for i in one for h in "ba"]).alias("l")) for n, one in enumerate(some)]
+        repeated = values.select(F.inline(F.array(*keys))).groupBy("tried", "k", "l").count().where("count > 1").select("tried").distinct()
+        out |= {some[row["tried"]] for row in repeated.collect()}
     return out
 
 
+def _agree(sample: np.ndarray, mixed: np.ndarray, one: tuple[int, ...]) -> bool:
+    """Whether two sampled rows have equal hashes in all columns of the set."""
+    key = np.bitwise_xor.reduce(mixed[:, one], axis=1)
+    order = np.argsort(key)
+    alike = np.flatnonzero(key[order[1:]] == key[order[:-1]])
+    return bool((sample[order[alike + 1]][:, one] == sample[order[alike]][:, one]).all(axis=(1, 2)).any())
+
+
 def smallest_keys(table: DataFrame, columns: list[str], max_columns: int) -> list[tuple[str, ...]]:
     """All sets of one to ``max_columns`` columns without two equal rows that contain no smaller such set.
 
-    NULL equals NULL. Values are compared by 96-bit hashes, and by column, so a wrong answer needs a
-    hash shared by two values of a column in rows that agree otherwise.
+    NULL equals NULL. Values are compared by 96-bit hashes, and sets of them by 128 bits, so a wrong
+    answer needs two rows that share such a hash by chance.
     """
-    hashes = F.array(*[F.struct(F.xxhash64(F.col(c).isNull(), F.col(c)).alias("a"), F.hash(F.lit(7), F.col(c).isNull(), F.col(c)).alias("b"))
-                       for c in columns])
-    values = table.select(hashes.alias("hashes")).persist()
+    values = table.select(*[one for i, c in enumerate(columns) for one in (
+        F.xxhash64(F.col(c).isNull(), F.col(c)).alias(f"a{i}"), F.hash(F.lit(7), F.col(c).isNull(), F.col(c)).alias(f"b{i}"))]).persist()
     try:
         every = [one for size in range(1, max_columns + 1) for one in combinations(range(len(columns)), size)]
         # A few rows on the driver are enough to rule out most sets.
-        sample = [row["hashes"] for row in values.limit(SAMPLE).collect()]
-        left = [one for one in every if len({tuple(row[i] for i in one) for row in sample}) == len(sample)]
+        sample = np.array([tuple(row) for row in values.limit(SAMPLE).collect()], dtype=np.int64).reshape(-1, len(columns), 2)
+        # Each column's hashes are mixed in its own way, so that equal values of two columns do not cancel out.
+        mixed = sample[:, :, 0] * (2 * np.arange(len(columns)) + 0x9E3779B97F4A7C1) + sample[:, :, 1]
+        left = [one for one in every if not _agree(sample, mixed, one)]
         keys: list[tuple[int, ...]] = []
         for size in range(1, max_columns + 1):
             level = [one for one in left if len(one) == size and not any(set(key) <= set(one) for key in keys)]

@@ -35,6 +35,14 @@ def test_smallest_keys(spark, monkeypatch, sample):
     assert smallest and sorted(found) == sorted(tuple(columns[i] for i in one) for one in smallest)
 
 
+def test_the_sample_rules_out_sets_that_repeat_late(spark, monkeypatch):
+    tried, on_all_rows = [], key_discovery._ambiguous
+    monkeypatch.setattr(key_discovery, "_ambiguous", lambda values, sets: tried.extend(sets) or on_all_rows(values, sets))
+    rows = spark.range(0, 12_000, 1, 1).selectExpr("id", "id % 7000 AS early", "id % 11000 AS late")
+    assert sorted(key_discovery.smallest_keys(rows, rows.columns, 2)) == [("early", "late"), ("id",)]
+    assert sorted(tried) == [(0,), (1, 2)]
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

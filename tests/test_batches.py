@@ -92,6 +92,26 @@ def test_small_dimensions_need_no_shuffle_of_facts(spark, data_dir):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_key_digests_are_computed_once_per_batch(spark):
+    from helpers import messages, record
+
+    staged = staged_rows(decode_messages(messages(spark, [record(), record(store_name="other")])))
+    load = load_batch(staged, {}, persist=True)
+    try:
+        plan = load.facts._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0]
+        assert "sha2" not in plan and load.facts.count() == 2
+    finally:
+        load.release()
+
+
+def test_digests_tell_rows_apart_by_column(spark):
+    from saleflake.operators.skew import row_digest
+
+    rows = [("a", "bc"), ("ab", "c"), ("abc", ""), ("", "abc"), ("abc", None), (None, "abc"), (None, None), ("", ""), ("3", ",-:")]
+    found = spark.createDataFrame(rows, "a string, b string").select(row_digest("a", "b").alias("digest"))
+    assert found.distinct().count() == len(rows)
+
+
 def test_running_count_without_exchange_reuse(spark):
     spark.conf.set("spark.sql.exchange.reuse", "false")
     try:

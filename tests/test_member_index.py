@@ -54,3 +54,15 @@ def test_few_files_are_read(spark, scratch, small_folders):
     # One file of filed members, beside the batch that is not merged yet.
     assert sum("/members/" in name for name in found.inputFiles()) == 1 and found.count() < 20
     assert found.where("first_name = 'first60'").count() == 1
+
+
+def test_members_in_one_folder_are_found_without_reading_the_rows(spark, scratch, monkeypatch):
+    store = WarehouseStore(spark, scratch)
+    store.create()
+    settings = StreamSettings(f"{scratch}/unused", publish=False)
+    for batch in (0, 1):
+        load_micro_batch(store, messages(spark, people(batch), start_offset=batch), batch, settings)
+    store.merge_finished_batches()
+    monkeypatch.setattr("saleflake.sources.store.places_of", lambda _: pytest.fail("all rows were read"))
+    found = store.members_for(store.read("staging").where("batch_id = 1"), 2)
+    assert sorted(row["first_name"] for row in found["dim_customers"].collect()) == ["first0", "first1"]
